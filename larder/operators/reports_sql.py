@@ -1,0 +1,112 @@
+"""DuckDB SQL that states what each report and audit returns."""
+
+from __future__ import annotations
+
+from larder.functions.expressions import TRIM_CHARACTERS
+from larder.operators.ingredients_sql import ingredient_ctes
+
+
+def _pct(part: str, total: str) -> str:
+    """``100 * part / total`` in doubles, rounded half away from zero; NULL on 0 rows."""
+    return (
+        f"round(CAST(100.0 AS DOUBLE) * {part} / nullif({total}, 0) * CAST(100.0 AS DOUBLE))"
+        f" / CAST(100.0 AS DOUBLE)"
+    )
+
+
+def report_queries(source: str) -> dict[str, str]:
+    """Each report's SQL over product table ``source`` and ``recipes``."""
+    ctes = ingredient_ctes(source)
+    empty = "len(product_name) = 0"
+    return {
+        "barcode_count": f"WITH {ctes}\nSELECT count(*) AS barcode_rows FROM staged",
+        "duplicate_group_count": f"""WITH {ctes}
+SELECT count(*) AS duplicate_groups FROM logical WHERE barcode_count > 1""",
+        "missing_brand_rate": f"""WITH {ctes}
+SELECT n AS missing_brands_rows, {_pct('n', 't')} AS missing_percentage
+FROM (SELECT count_if(coalesce(trim(brands, '{TRIM_CHARACTERS}'), '') = '') AS n,
+             count(*) AS t FROM staged)""",
+        "quality_error_rate": f"""WITH {ctes}
+SELECT n AS rows_with_quality_errors, {_pct('n', 't')} AS percentage_quality_errors
+FROM (SELECT count_if(has_quality_errors) AS n, count(*) AS t FROM staged)""",
+        "empty_name_rate": f"""WITH {ctes}
+SELECT n AS empty_product_name_rows, {_pct('n', 't')} AS empty_product_name_percent
+FROM (SELECT count_if({empty}) AS n, count(*) AS t FROM staged)""",
+        "top_duplicate_groups": f"""WITH {ctes}
+SELECT canonical_brand, canonical_product_name, barcode_count
+FROM logical WHERE barcode_count > 1
+ORDER BY barcode_count DESC, logical_product_key ASC LIMIT 20""",
+        "nutriscore_variants": f"""WITH {ctes}
+SELECT logical_product_key, count(*) AS barcode_count,
+       count(DISTINCT nutriscore) AS nutriscore_variants
+FROM staged WHERE is_groupable AND logical_product_key IS NOT NULL
+GROUP BY logical_product_key HAVING count(*) > 1
+ORDER BY nutriscore_variants DESC, barcode_count DESC, logical_product_key ASC LIMIT 20""",
+        "top_ingredients": f"""WITH {ctes}
+SELECT normalized_ingredient, count(*) AS frequency FROM product_ing
+GROUP BY normalized_ingredient
+ORDER BY frequency DESC, normalized_ingredient ASC NULLS LAST LIMIT 20""",
+        "unmatched_ingredients": f"""WITH {ctes}
+SELECT DISTINCT r.normalized_ingredient FROM recipe_ing r
+WHERE NOT EXISTS (
+    SELECT 1 FROM product_ing p WHERE p.normalized_ingredient = r.normalized_ingredient
+)
+ORDER BY 1""",
+    }
+
+
+_REPORTS = report_queries("products")
+
+BARCODE_COUNT_SQL = _REPORTS["barcode_count"]
+DUPLICATE_GROUP_COUNT_SQL = _REPORTS["duplicate_group_count"]
+MISSING_BRAND_RATE_SQL = _REPORTS["missing_brand_rate"]
+QUALITY_ERROR_RATE_SQL = _REPORTS["quality_error_rate"]
+EMPTY_NAME_RATE_SQL = _REPORTS["empty_name_rate"]
+TOP_DUPLICATE_GROUPS_SQL = _REPORTS["top_duplicate_groups"]
+NUTRISCORE_VARIANTS_SQL = _REPORTS["nutriscore_variants"]
+TOP_INGREDIENTS_SQL = _REPORTS["top_ingredients"]
+UNMATCHED_INGREDIENTS_REPORT_SQL = _REPORTS["unmatched_ingredients"]
+
+EMPTY_NAME_RATE_RAW_SQL = f"""
+SELECT n AS empty_product_name_rows, {_pct('n', 't')} AS empty_product_name_percent
+FROM (SELECT count_if(len(product_name) = 0) AS n, count(*) AS t FROM products)"""
+
+LOAD_AUDIT_SQL = """
+SELECT 'raw_layer.products' AS table_name, count(*) AS row_count FROM products
+UNION ALL
+SELECT 'raw_layer.recipes', count(*) FROM recipes"""
+
+
+def transform_audit_query(source: str) -> str:
+    """Row counts of the six built tables and the duplicate-group count over ``source``."""
+    return f"""WITH {ingredient_ctes(source)},
+matches AS (
+    SELECT r.recipe_id FROM recipe_ing r
+    JOIN product_ing p ON r.normalized_ingredient = p.normalized_ingredient
+),
+mapping AS (
+    SELECT s.record_id FROM staged s
+    JOIN logical l ON s.logical_product_key = l.logical_product_key
+)
+SELECT 'staging_layer.barcodes' AS table_name, count(*) AS row_count FROM staged
+UNION ALL SELECT 'staging_layer.recipe_ingredients', count(*) FROM recipe_ing
+UNION ALL SELECT 'staging_layer.product_ingredient_mapping', count(*) FROM product_ing
+UNION ALL SELECT 'analytical_layer.logical_products', count(*) FROM logical
+UNION ALL SELECT 'analytical_layer.product_barcode_mapping', count(*) FROM mapping
+UNION ALL SELECT 'analytical_layer.ingredient_tag_match', count(*) FROM matches
+UNION ALL SELECT 'duplicate_groups', count(*) FROM logical WHERE barcode_count > 1"""
+
+
+TRANSFORM_AUDIT_SQL = transform_audit_query("products")
+
+
+def report_sizes_query(source: str) -> str:
+    """``report_name``, ``row_count`` of each of the nine reports over ``source``."""
+    parts = [
+        f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql})) AS row_count"
+        for name, sql in report_queries(source).items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+REPORT_SIZES_SQL = report_sizes_query("products")

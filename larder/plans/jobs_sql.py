@@ -1,0 +1,39 @@
+"""DuckDB SQL that states what the jobs return: their audits after a clean run."""
+
+from __future__ import annotations
+
+from larder.operators.reports_sql import LOAD_AUDIT_SQL, transform_audit_query
+from larder.sources.layers import LAYER_TABLES
+
+RUN_EXTRACT_SQL = LOAD_AUDIT_SQL
+
+RUN_TRANSFORM_SQL = transform_audit_query("products")
+
+
+def all_phases_query(source: str) -> str:
+    """The nine audit rows of a full refresh from product table ``source``."""
+    load = LOAD_AUDIT_SQL.replace("FROM products", f"FROM {source}")
+    return f"{load}\nUNION ALL\nSELECT * FROM ({transform_audit_query(source)})"
+
+
+RUN_ALL_PHASES_SQL = all_phases_query("products")
+
+# A refresh from the later export ends as a clean run on it alone.
+REFRESH_FROM_NEW_EXPORT_SQL = all_phases_query("products_next")
+
+
+def _registered_query() -> str:
+    parts = []
+    for layer, tables in LAYER_TABLES.items():
+        for table in tables:
+            parts.append(f"SELECT '{layer}' AS namespace, '{table}' AS table_name")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Every stored table, with its row count from the clean run.
+REGISTER_LAYERS_SQL = f"""
+WITH audit AS ({RUN_ALL_PHASES_SQL}),
+registered AS ({_registered_query()})
+SELECT r.namespace, r.table_name, a.row_count
+FROM registered r
+JOIN audit a ON a.table_name = r.namespace || '.' || r.table_name"""
