@@ -54,22 +54,25 @@ def staged_rows(products: DataFrame, lang: str = MAIN_LANGUAGE) -> DataFrame:
     One row per record and ``product_name`` entry whose ``lang`` equals
     ``lang`` exactly. A record without such an entry gives no row and one with
     two gives two. Records with a NULL ``code`` or NULL name list are dropped;
-    an empty ``code`` stays. The filter is written before the unnest, so it
-    reaches the Parquet scan.
+    an empty ``code`` stays. The NULL filter is written before the unnest, so
+    it reaches the Parquet scan; the language test follows the unnest as a
+    plain filter, which keeps the whole stage in generated code (a lambda
+    inside the unnest would not be).
     """
-    main_names = F.filter("product_name", lambda entry: entry["lang"] == F.lit(lang))
-    unnested = products.where(
-        F.col("code").isNotNull() & F.col("product_name").isNotNull()
-    ).select(
-        "brands",
-        "code",
-        "data_quality_errors_tags",
-        "food_groups_tags",
-        "ingredients_original_tags",
-        "nutriments",
-        "nutriscore_score",
-        "product_name",
-        F.explode(main_names).alias("main_name"),
+    unnested = (
+        products.where(F.col("code").isNotNull() & F.col("product_name").isNotNull())
+        .select(
+            "brands",
+            "code",
+            "data_quality_errors_tags",
+            "food_groups_tags",
+            "ingredients_original_tags",
+            "nutriments",
+            "nutriscore_score",
+            "product_name",
+            F.explode("product_name").alias("main_name"),
+        )
+        .where(F.col("main_name").getField("lang") == F.lit(lang))
     )
     brand = normalize_text("brands")
     name = normalize_text(F.col("main_name").getField("text"))

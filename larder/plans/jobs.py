@@ -75,7 +75,6 @@ def run_extract(
         raise ValueError(f"unknown recipe format: {recipes_format}")
     write_table(products, root, RAW, "products")
     write_table(recipes, root, RAW, "recipes")
-    register_layers(spark, root)
     return load_audit(
         read_table(spark, root, RAW, "products"), read_table(spark, root, RAW, "recipes")
     )
@@ -125,22 +124,23 @@ def run_transform(
         return read_table(spark, root, layer, name)
 
     ids_scratch = new_scratch_path(spark, "transform-ids")
-    barcodes = store(
-        stage_barcodes(raw_products, scratch_path=f"{ids_scratch}/barcodes"),
-        STAGING,
-        "barcodes",
-    )
-    logical = store(
-        logical_products(barcodes, scratch_path=f"{ids_scratch}/logical"),
-        ANALYTICAL,
-        "logical_products",
-    )
-    store(product_barcode_mapping(barcodes, logical), ANALYTICAL, "product_barcode_mapping")
-    recipe_ing = store(recipe_ingredients(raw_recipes), STAGING, "recipe_ingredients")
-    product_ing = store(product_ingredients(barcodes), STAGING, "product_ingredient_mapping")
-    store(ingredient_matches(recipe_ing, product_ing), ANALYTICAL, "ingredient_tag_match")
-    remove_scratch(spark, ids_scratch)
-    register_layers(spark, root)
+    try:
+        barcodes = store(
+            stage_barcodes(raw_products, scratch_path=f"{ids_scratch}/barcodes"),
+            STAGING,
+            "barcodes",
+        )
+        logical = store(
+            logical_products(barcodes, scratch_path=f"{ids_scratch}/logical"),
+            ANALYTICAL,
+            "logical_products",
+        )
+        store(product_barcode_mapping(barcodes, logical), ANALYTICAL, "product_barcode_mapping")
+        recipe_ing = store(recipe_ingredients(raw_recipes), STAGING, "recipe_ingredients")
+        product_ing = store(product_ingredients(barcodes), STAGING, "product_ingredient_mapping")
+        store(ingredient_matches(recipe_ing, product_ing), ANALYTICAL, "ingredient_tag_match")
+    finally:
+        remove_scratch(spark, ids_scratch)
     return transform_audit_of(spark, root)
 
 
@@ -162,12 +162,14 @@ def run_all_phases(
     """Extract, transform and analyse, in that order, as one refresh.
 
     Each phase finishes before the next starts; the reports are stored under
-    ``root/reports``. Returns the two load audit rows and the seven transform
-    audit rows, read from the stored tables.
+    ``root/reports`` and the eight layer tables are registered in the session
+    catalog. Returns the two load audit rows and the seven transform audit
+    rows, read from the stored tables.
     """
     extract = run_extract(spark, products_path, recipes_path, root, recipes_format)
     transform = run_transform(spark, root)
     export_reports(run_analysis(spark, root), root)
+    register_layers(spark, root)
     return extract.unionByName(transform)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW = "raw_layer"
 STAGING = "staging_layer"
@@ -97,7 +98,7 @@ def register_layers(spark: SparkSession, root: str) -> list[tuple[str, str]]:
             if not _is_stored(spark, location):
                 continue
             qualified = f"{_quote(layer)}.{_quote(name)}"
-            if not spark.catalog.tableExists(name, layer):
+            if not spark.catalog.tableExists(f"{layer}.{name}"):
                 spark.sql(
                     f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet "
                     f"LOCATION {_literal(location)}"
@@ -109,6 +110,23 @@ def register_layers(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     return registered
 
 
+def registered_row_counts(spark: SparkSession, tables) -> DataFrame:
+    """Row counts of registered tables, each found by its ``layer.table`` name.
+
+    ``tables`` is a sequence of (layer, table) pairs, such as the result of
+    ``register_layers``. Returns ``namespace``, ``table_name``, ``row_count``.
+    """
+    parts = [
+        spark.table(f"{_quote(layer)}.{_quote(name)}").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(layer).alias("namespace"), F.lit(name).alias("table_name"), "row_count")
+        for layer, name in tables
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def export_reports(
     reports: Mapping[str, DataFrame], root: str, folder: str = REPORTS_FOLDER
 ) -> None:
