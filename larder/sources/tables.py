@@ -23,6 +23,10 @@ RECIPE_COLUMNS = (("id", "bigint"), ("name", "string"), ("url", "string"), ("ing
 RECIPES_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECIPE_COLUMNS)
 
 
+# Text that the CSV reader takes as NULL besides an empty unquoted field.
+NULL_MARKER = "\u0000"
+
+
 def select_product_columns(products: DataFrame) -> DataFrame:
     """Keep the eight used product columns, values unchanged; fail if one is missing."""
     missing = [c for c in PRODUCT_COLUMNS if c not in products.columns]
@@ -59,6 +63,10 @@ def load_recipes(
     """
     reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
     reader = reader.option("multiLine", multiline).option("mode", "FAILFAST")
+    # Spark reads both an empty unquoted field and "" as NULL unless the NULL
+    # marker is some other text; U+0000 never occurs in recipe text, so only
+    # the unquoted empty field becomes NULL and "" stays an empty string.
+    reader = reader.option("nullValue", NULL_MARKER)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:

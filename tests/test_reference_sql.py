@@ -1,0 +1,64 @@
+"""Each run over a sample export folder equals its DuckDB reference SQL."""
+
+import os
+
+import pytest
+
+from larder.operators import ingredients_sql, products_sql, reports_sql
+from larder.plans import from_folder, jobs_sql
+from larder.sources import tables_sql
+from tests.compare import difference, duckdb_rows
+
+CASES = {
+    "load_products": tables_sql.LOAD_PRODUCTS_SQL,
+    "write_table": tables_sql.LOAD_RECIPES_SQL,
+    "read_table": tables_sql.LOAD_PRODUCTS_SQL,
+    "stage_barcodes": products_sql.STAGE_BARCODES_SQL,
+    "logical_products": products_sql.LOGICAL_PRODUCTS_SQL,
+    "product_barcode_mapping": products_sql.PRODUCT_BARCODE_MAPPING_SQL,
+    "recipe_ingredients": ingredients_sql.RECIPE_INGREDIENTS_SQL,
+    "product_ingredients": ingredients_sql.PRODUCT_INGREDIENTS_SQL,
+    "ingredient_matches": ingredients_sql.INGREDIENT_MATCHES_SQL,
+    "match_fanout_by_ingredient": ingredients_sql.MATCH_FANOUT_BY_INGREDIENT_SQL,
+    "unmatched_ingredients": ingredients_sql.UNMATCHED_INGREDIENTS_SQL,
+    "barcode_count": reports_sql.BARCODE_COUNT_SQL,
+    "duplicate_group_count": reports_sql.DUPLICATE_GROUP_COUNT_SQL,
+    "missing_brand_rate": reports_sql.MISSING_BRAND_RATE_SQL,
+    "quality_error_rate": reports_sql.QUALITY_ERROR_RATE_SQL,
+    "empty_name_rate": reports_sql.EMPTY_NAME_RATE_SQL,
+    "empty_name_rate_raw": reports_sql.EMPTY_NAME_RATE_RAW_SQL,
+    "top_duplicate_groups": reports_sql.TOP_DUPLICATE_GROUPS_SQL,
+    "nutriscore_variants": reports_sql.NUTRISCORE_VARIANTS_SQL,
+    "top_ingredients": reports_sql.TOP_INGREDIENTS_SQL,
+    "load_audit": reports_sql.LOAD_AUDIT_SQL,
+    "transform_audit": reports_sql.TRANSFORM_AUDIT_SQL,
+    "run_transform": jobs_sql.RUN_TRANSFORM_SQL,
+    "run_analysis": reports_sql.REPORT_SIZES_SQL,
+    "export_reports": reports_sql.REPORT_SIZES_SQL,
+}
+
+# The store-building runs are slow; they are checked at the smallest scale.
+JOB_CASES = {"read_table", "write_table", "run_transform", "run_analysis", "export_reports"}
+
+
+def _folders(data_dir, name):
+    if name in JOB_CASES:
+        return [os.path.join(data_dir, "sf0.001")]
+    return [os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "sf0.001")]
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_dir, name):
+    for folder in _folders(data_dir, name):
+        ours = getattr(from_folder, name)(spark, folder).collect()
+        expected = duckdb_rows(folder, CASES[name])
+        assert difference(ours, expected) == "", f"{name} at {folder}"
+
+
+def test_numbering_is_exact_on_the_sample_export(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    ours = from_folder.stage_barcodes(spark, folder).select("record_id", "barcode").collect()
+    expected = duckdb_rows(
+        folder, f"SELECT record_id, barcode FROM ({products_sql.STAGE_BARCODES_SQL})"
+    )
+    assert sorted(map(tuple, ours)) == sorted(expected)
