@@ -1,0 +1,39 @@
+"""DuckDB SQL that states what each consistency report returns."""
+
+from __future__ import annotations
+
+from larder.operators.ingredients_sql import ingredient_ctes
+from larder.operators.reports_sql import percentage_sql
+
+_CTES = ingredient_ctes("products")
+
+BARCODE_COLLISIONS_SQL = f"""WITH {_CTES}
+SELECT barcode, count(DISTINCT logical_product_key) AS logical_products, count(*) AS barcode_rows
+FROM staged WHERE is_groupable AND logical_product_key IS NOT NULL
+GROUP BY barcode HAVING count(DISTINCT logical_product_key) > 1"""
+
+BRAND_SPELLING_VARIANTS_SQL = f"""WITH {_CTES}
+SELECT logical_product_key, count(DISTINCT brands) AS brand_spellings, count(*) AS barcode_count
+FROM staged WHERE is_groupable AND logical_product_key IS NOT NULL
+GROUP BY logical_product_key HAVING count(DISTINCT brands) > 1"""
+
+INGREDIENT_COVERAGE_BY_RECIPE_SQL = f"""WITH {_CTES},
+pairs AS (SELECT DISTINCT recipe_id, normalized_ingredient FROM recipe_ing),
+flagged AS (
+    SELECT recipe_id,
+           EXISTS (SELECT 1 FROM product_ing p
+                   WHERE p.normalized_ingredient = pairs.normalized_ingredient) AS matched
+    FROM pairs
+)
+SELECT recipe_id, d AS distinct_ingredients, m AS matched_ingredients,
+       {percentage_sql('m', 'd')} AS coverage_percentage
+FROM (SELECT recipe_id, count(*) AS d, count_if(matched) AS m FROM flagged GROUP BY recipe_id)"""
+
+EXPORT_CHANGES_SQL = """
+WITH a AS (SELECT DISTINCT code FROM products WHERE code IS NOT NULL),
+b AS (SELECT DISTINCT code FROM products_next WHERE code IS NOT NULL)
+SELECT CASE WHEN a.code IS NULL THEN 'added' WHEN b.code IS NULL THEN 'removed' ELSE 'kept' END
+       AS change,
+       count(*) AS barcodes
+FROM a FULL OUTER JOIN b ON a.code = b.code
+GROUP BY 1"""

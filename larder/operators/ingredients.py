@@ -133,11 +133,12 @@ def ingredient_matches(
     )
 
 
-def _recipe_vocabulary(recipe_ing: DataFrame) -> DataFrame:
+def recipe_vocabulary(recipe_ing: DataFrame) -> DataFrame:
+    """Distinct non-NULL recipe ingredients."""
     return recipe_ing.where(F.col(ING).isNotNull()).select(ING).distinct()
 
 
-def _product_vocabulary_within(
+def product_vocabulary_within(
     product_ing: DataFrame, vocabulary: DataFrame, broadcast_limit_bytes: int
 ) -> DataFrame:
     """Distinct product ingredients that also occur in ``vocabulary``.
@@ -160,8 +161,8 @@ def unmatched_ingredients(
     Equality is exact; the empty string is a value like any other. The result
     and the matched ingredients split the recipe vocabulary with no overlap.
     """
-    vocabulary = _recipe_vocabulary(recipe_ing)
-    present = _product_vocabulary_within(product_ing, vocabulary, broadcast_limit_bytes)
+    vocabulary = recipe_vocabulary(recipe_ing)
+    present = product_vocabulary_within(product_ing, vocabulary, broadcast_limit_bytes)
     return vocabulary.join(present, ING, "left_anti").orderBy(F.col(ING).asc())
 
 

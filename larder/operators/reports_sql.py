@@ -6,7 +6,7 @@ from larder.functions.expressions import TRIM_CHARACTERS
 from larder.operators.ingredients_sql import ingredient_ctes
 
 
-def _pct(part: str, total: str) -> str:
+def percentage_sql(part: str, total: str) -> str:
     """``100 * part / total`` in doubles, rounded half away from zero; NULL on 0 rows."""
     return (
         f"round(CAST(100.0 AS DOUBLE) * {part} / nullif({total}, 0) * CAST(100.0 AS DOUBLE))"
@@ -23,14 +23,14 @@ def report_queries(source: str) -> dict[str, str]:
         "duplicate_group_count": f"""WITH {ctes}
 SELECT count(*) AS duplicate_groups FROM logical WHERE barcode_count > 1""",
         "missing_brand_rate": f"""WITH {ctes}
-SELECT n AS missing_brands_rows, {_pct('n', 't')} AS missing_percentage
+SELECT n AS missing_brands_rows, {percentage_sql('n', 't')} AS missing_percentage
 FROM (SELECT count_if(coalesce(trim(brands, '{TRIM_CHARACTERS}'), '') = '') AS n,
              count(*) AS t FROM staged)""",
         "quality_error_rate": f"""WITH {ctes}
-SELECT n AS rows_with_quality_errors, {_pct('n', 't')} AS percentage_quality_errors
+SELECT n AS rows_with_quality_errors, {percentage_sql('n', 't')} AS percentage_quality_errors
 FROM (SELECT count_if(has_quality_errors) AS n, count(*) AS t FROM staged)""",
         "empty_name_rate": f"""WITH {ctes}
-SELECT n AS empty_product_name_rows, {_pct('n', 't')} AS empty_product_name_percent
+SELECT n AS empty_product_name_rows, {percentage_sql('n', 't')} AS empty_product_name_percent
 FROM (SELECT count_if({empty}) AS n, count(*) AS t FROM staged)""",
         "top_duplicate_groups": f"""WITH {ctes}
 SELECT canonical_brand, canonical_product_name, barcode_count
@@ -68,7 +68,7 @@ TOP_INGREDIENTS_SQL = _REPORTS["top_ingredients"]
 UNMATCHED_INGREDIENTS_REPORT_SQL = _REPORTS["unmatched_ingredients"]
 
 EMPTY_NAME_RATE_RAW_SQL = f"""
-SELECT n AS empty_product_name_rows, {_pct('n', 't')} AS empty_product_name_percent
+SELECT n AS empty_product_name_rows, {percentage_sql('n', 't')} AS empty_product_name_percent
 FROM (SELECT count_if(len(product_name) = 0) AS n, count(*) AS t FROM products)"""
 
 LOAD_AUDIT_SQL = """

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators import consistency as con
 from larder.operators import ingredients as ing
 from larder.operators import products as prod
 from larder.operators import reports as rep
@@ -174,6 +175,29 @@ def unmatched_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     return ing.unmatched_ingredients(recipe_ing, product_ing)
 
 
+# Consistency reports
+
+
+def barcode_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return con.barcode_collisions(_unnumbered(spark, folder))
+
+
+def brand_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return con.brand_spelling_variants(_unnumbered(spark, folder))
+
+
+def ingredient_coverage_by_recipe(spark: SparkSession, folder: str) -> DataFrame:
+    recipe_ing = ing.recipe_ingredients(_recipes(spark, folder))
+    product_ing = ing.product_ingredients(_unnumbered(spark, folder))
+    return con.ingredient_coverage_by_recipe(recipe_ing, product_ing)
+
+
+def export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Barcode changes from ``products.parquet`` to ``products_next.parquet``."""
+    later = read_products(spark, _file(folder, PRODUCTS_NEXT_FILE))
+    return con.export_changes(_products(spark, folder), later)
+
+
 # Audits and jobs
 
 

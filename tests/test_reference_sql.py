@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from larder.operators import ingredients_sql, products_sql, reports_sql
+from larder.operators import consistency_sql, ingredients_sql, products_sql, reports_sql
 from larder.plans import from_folder, jobs_sql
 from larder.sources import tables_sql
 from tests.compare import difference, duckdb_rows
@@ -35,6 +35,10 @@ CASES = {
     "run_transform": jobs_sql.RUN_TRANSFORM_SQL,
     "run_analysis": reports_sql.REPORT_SIZES_SQL,
     "export_reports": reports_sql.REPORT_SIZES_SQL,
+    "barcode_collisions": consistency_sql.BARCODE_COLLISIONS_SQL,
+    "brand_spelling_variants": consistency_sql.BRAND_SPELLING_VARIANTS_SQL,
+    "ingredient_coverage_by_recipe": consistency_sql.INGREDIENT_COVERAGE_BY_RECIPE_SQL,
+    "export_changes": consistency_sql.EXPORT_CHANGES_SQL,
 }
 
 # The store-building runs are slow; they are checked at the smallest scale.
