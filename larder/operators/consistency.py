@@ -18,7 +18,6 @@ from larder.operators.ingredients import (
     BROADCAST_LIMIT_BYTES,
     ING,
     product_vocabulary_within,
-    recipe_vocabulary,
 )
 
 
@@ -74,10 +73,9 @@ def ingredient_coverage_by_recipe(
     repeated recipe id count together. The product side is reduced to the
     recipe vocabulary before anything is shuffled.
     """
-    vocabulary = recipe_vocabulary(recipe_ing)
-    present = product_vocabulary_within(
-        product_ing, vocabulary, broadcast_limit_bytes
-    ).select(ING, F.lit(True).alias("matched"))
+    present = product_vocabulary_within(product_ing, recipe_ing, broadcast_limit_bytes).select(
+        ING, F.lit(True).alias("matched")
+    )
     pairs = recipe_ing.where(F.col(ING).isNotNull()).select("recipe_id", ING).distinct()
     flagged = pairs.join(present, ING, "left")
     counts = flagged.groupBy("recipe_id").agg(

@@ -85,17 +85,21 @@ def product_ingredients(barcodes: DataFrame, prefix: str = ENGLISH_PREFIX) -> Da
     ).select("record_id", "barcode", delete_all("tag", prefix).alias(ING))
 
 
-def _recipe_text_bytes(recipe_side: DataFrame) -> int:
-    """Rows times a text-size estimate of the recipe side, from one aggregation."""
-    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, t in recipe_side.dtypes if t == "string"]
+def _text_bytes(df: DataFrame) -> int:
+    """Bytes of text plus 16 bytes per row, measured in one pass over ``df``."""
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, t in df.dtypes if t == "string"]
     width = sum(text[1:], text[0]) if text else F.lit(0)
-    row = recipe_side.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
-    rows = row["n"] or 0
-    return int((row["b"] or 0) + 16 * rows)
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
+    return int((row["b"] or 0) + 16 * (row["n"] or 0))
 
 
-def _small(recipe_side: DataFrame, limit_bytes: int) -> bool:
-    return _recipe_text_bytes(recipe_side) <= limit_bytes
+def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """True when ``df``, measured on the data, is within ``limit_bytes``.
+
+    Pass the rows before any ``distinct``: their size bounds the distinct
+    values from above and is measured without a shuffle.
+    """
+    return _text_bytes(df) <= limit_bytes
 
 
 def ingredient_matches(
@@ -117,7 +121,7 @@ def ingredient_matches(
     product_side = product_ing.select(
         "record_id", "barcode", F.col(ING).alias("product_ingredient")
     )
-    if _small(recipe_side, broadcast_limit_bytes):
+    if fits_broadcast(recipe_side, broadcast_limit_bytes):
         recipe_side = F.broadcast(recipe_side)
     joined = product_side.join(
         recipe_side, product_side["product_ingredient"] == recipe_side[ING]
@@ -133,20 +137,28 @@ def ingredient_matches(
     )
 
 
+def _mentions(recipe_ing: DataFrame) -> DataFrame:
+    return recipe_ing.where(F.col(ING).isNotNull()).select(ING)
+
+
 def recipe_vocabulary(recipe_ing: DataFrame) -> DataFrame:
     """Distinct non-NULL recipe ingredients."""
-    return recipe_ing.where(F.col(ING).isNotNull()).select(ING).distinct()
+    return _mentions(recipe_ing).distinct()
 
 
 def product_vocabulary_within(
-    product_ing: DataFrame, vocabulary: DataFrame, broadcast_limit_bytes: int
+    product_ing: DataFrame,
+    recipe_ing: DataFrame,
+    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Distinct product ingredients that also occur in ``vocabulary``.
+    """Distinct product ingredients that also occur among the recipe ingredients.
 
     The semi-join runs before the distinct, so the product side shrinks to at
-    most the size of the recipe vocabulary before anything is shuffled.
+    most the size of the recipe vocabulary before anything is shuffled. The
+    vocabulary is broadcast when the recipe mentions it comes from fit.
     """
-    if _small(vocabulary, broadcast_limit_bytes):
+    vocabulary = recipe_vocabulary(recipe_ing)
+    if fits_broadcast(_mentions(recipe_ing), broadcast_limit_bytes):
         vocabulary = F.broadcast(vocabulary)
     return product_ing.select(ING).join(vocabulary, ING, "left_semi").distinct()
 
@@ -161,9 +173,12 @@ def unmatched_ingredients(
     Equality is exact; the empty string is a value like any other. The result
     and the matched ingredients split the recipe vocabulary with no overlap.
     """
-    vocabulary = recipe_vocabulary(recipe_ing)
-    present = product_vocabulary_within(product_ing, vocabulary, broadcast_limit_bytes)
-    return vocabulary.join(present, ING, "left_anti").orderBy(F.col(ING).asc())
+    present = product_vocabulary_within(product_ing, recipe_ing, broadcast_limit_bytes)
+    return (
+        recipe_vocabulary(recipe_ing)
+        .join(present, ING, "left_anti")
+        .orderBy(F.col(ING).asc())
+    )
 
 
 def match_fanout_by_ingredient(
@@ -185,7 +200,7 @@ def match_fanout_by_ingredient(
         .agg(F.count(F.lit(1)).alias("recipe_mentions"))
     )
     vocabulary = recipe_counts.select(ING)
-    if _small(vocabulary, broadcast_limit_bytes):
+    if fits_broadcast(_mentions(recipe_ing), broadcast_limit_bytes):
         vocabulary = F.broadcast(vocabulary)
     product_counts = (
         product_ing.select(ING)
