@@ -153,17 +153,17 @@ def stage_barcodes(
     )
 
 
-def logical_products(barcodes: DataFrame, scratch_path: str | None = None) -> DataFrame:
-    """One row per grouping key, with canonical values and the group size.
+def logical_groups(barcodes: DataFrame) -> DataFrame:
+    """One row per grouping key, with canonical values and the group size, unnumbered.
 
     ``canonical_brand`` is the least raw brand and ``canonical_product_name``
     the least normalized name, in code-point order; the two may come from
     different rows. ``barcode_count`` counts rows, so repeated records and
     repeated barcodes count every time. Aggregation is partial on the map side,
     so a key that holds a large share of all rows reaches the shuffle as one
-    row per task. Ids are 1..N in key order.
+    row per task. Reports that never show the id use this directly.
     """
-    groups = (
+    return (
         barcodes.where(F.col("is_groupable") & F.col("logical_product_key").isNotNull())
         .groupBy("logical_product_key")
         .agg(
@@ -172,8 +172,15 @@ def logical_products(barcodes: DataFrame, scratch_path: str | None = None) -> Da
             F.count(F.lit(1)).alias("barcode_count"),
         )
     )
+
+
+def logical_products(barcodes: DataFrame, scratch_path: str | None = None) -> DataFrame:
+    """``logical_groups`` numbered 1..N in key order as ``logical_product_id``."""
     return dense_ids(
-        groups, [F.col("logical_product_key").asc()], "logical_product_id", scratch_path
+        logical_groups(barcodes),
+        [F.col("logical_product_key").asc()],
+        "logical_product_id",
+        scratch_path,
     ).select(*LOGICAL_PRODUCT_COLUMNS)
 
 

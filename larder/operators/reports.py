@@ -147,19 +147,49 @@ def top_ingredients(product_ing: DataFrame, n: int = TOP_N) -> DataFrame:
     )
 
 
+def barcode_row_stats(barcodes: DataFrame) -> DataFrame:
+    """One row with every count the four staged-row reports need, from one scan.
+
+    The row is cached, so the four reports derived from it read the staged
+    table once between them instead of four times.
+    """
+    return barcodes.agg(
+        _count_all().alias("_total"),
+        F.count_if(is_blank("brands")).cast("long").alias("missing_brands_rows"),
+        F.count_if(F.col("has_quality_errors")).cast("long").alias("rows_with_quality_errors"),
+        F.count_if(F.array_size("product_name") == F.lit(0))
+        .cast("long")
+        .alias("empty_product_name_rows"),
+    ).cache()
+
+
+def _from_stats(stats: DataFrame, count_name: str, pct_name: str) -> DataFrame:
+    return stats.select(
+        count_name, rounded_percentage(F.col(count_name), F.col("_total")).alias(pct_name)
+    )
+
+
 def analysis_reports(
     barcodes: DataFrame,
     logical: DataFrame,
     recipe_ing: DataFrame,
     product_ing: DataFrame,
 ) -> dict[str, DataFrame]:
-    """The nine reports, labelled, over the staged and analytical tables."""
+    """The nine reports, labelled, over the staged and analytical tables.
+
+    The four reports over all staged rows share one aggregation.
+    """
+    stats = barcode_row_stats(barcodes)
     return {
-        "barcode_count": barcode_count(barcodes),
+        "barcode_count": stats.select(F.col("_total").alias("barcode_rows")),
         "duplicate_group_count": duplicate_group_count(logical),
-        "missing_brand_rate": missing_brand_rate(barcodes),
-        "quality_error_rate": quality_error_rate(barcodes),
-        "empty_name_rate": empty_name_rate(barcodes),
+        "missing_brand_rate": _from_stats(stats, "missing_brands_rows", "missing_percentage"),
+        "quality_error_rate": _from_stats(
+            stats, "rows_with_quality_errors", "percentage_quality_errors"
+        ),
+        "empty_name_rate": _from_stats(
+            stats, "empty_product_name_rows", "empty_product_name_percent"
+        ),
         "top_duplicate_groups": top_duplicate_groups(logical),
         "nutriscore_variants": nutriscore_variants(barcodes),
         "top_ingredients": top_ingredients(product_ing),

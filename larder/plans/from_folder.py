@@ -138,7 +138,7 @@ def barcode_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_group_count(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.duplicate_group_count(prod.logical_products(_unnumbered(spark, folder)))
+    return rep.duplicate_group_count(prod.logical_groups(_unnumbered(spark, folder)))
 
 
 def missing_brand_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +158,7 @@ def empty_name_rate_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.top_duplicate_groups(prod.logical_products(_unnumbered(spark, folder)))
+    return rep.top_duplicate_groups(prod.logical_groups(_unnumbered(spark, folder)))
 
 
 def nutriscore_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,9 +206,14 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transform_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of the six built tables, computed without storing them."""
+    """Counts of the six built tables, computed without storing them.
+
+    Counts do not depend on ids, so neither table is numbered here.
+    """
     barcodes = _unnumbered(spark, folder)
-    logical = prod.logical_products(barcodes)
+    logical = prod.logical_groups(barcodes).withColumn(
+        "logical_product_id", F.lit(None).cast("long")
+    )
     recipe_ing = ing.recipe_ingredients(_recipes(spark, folder))
     product_ing = ing.product_ingredients(barcodes)
     return rep.transform_audit(

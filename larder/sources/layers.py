@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +51,9 @@ def _literal(text: str) -> str:
 
 
 def _is_stored(spark: SparkSession, location: str) -> bool:
-    try:
-        spark.read.parquet(location).schema
-    except AnalysisException:
-        return False
-    return True
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def _location_of(spark: SparkSession, qualified: str) -> str | None:
@@ -103,9 +100,10 @@ def register_layers(spark: SparkSession, root: str) -> list[tuple[str, str]]:
                     f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet "
                     f"LOCATION {_literal(location)}"
                 )
-            elif not _same_location(_location_of(spark, qualified), location):
-                spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
-            spark.sql(f"REFRESH TABLE {qualified}")
+            else:
+                if not _same_location(_location_of(spark, qualified), location):
+                    spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
+                spark.sql(f"REFRESH TABLE {qualified}")
             registered.append((layer, name))
     return registered
 
