@@ -1,0 +1,19 @@
+"""Partition-count helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A file with a single row group is read by one task, and everything up to
+    the next shuffle runs in that task. A round-robin repartition lets the
+    following work use every core. A large input already has more splits
+    than cores and is returned unchanged, so this costs nothing at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

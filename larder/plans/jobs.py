@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions.partitions import spread_small_input
 from larder.operators.ingredients import (
     ingredient_matches,
     product_ingredients,
@@ -73,7 +74,7 @@ def run_extract(
         recipes = load_recipes_parquet(spark, recipes_path)
     else:
         raise ValueError(f"unknown recipe format: {recipes_format}")
-    write_table(products, root, RAW, "products")
+    write_table(spread_small_input(products), root, RAW, "products")
     write_table(recipes, root, RAW, "recipes")
     return load_audit(
         read_table(spark, root, RAW, "products"), read_table(spark, root, RAW, "recipes")
