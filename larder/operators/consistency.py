@@ -98,14 +98,21 @@ def export_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     Columns: ``change`` (``added``, ``kept``, ``removed``) and ``barcodes``.
     NULL codes are left out; the empty code is a barcode like any other.
     Both sides are deduplicated with map-side partial aggregation before the
-    outer join, so a barcode repeated many times costs one row per task.
+    outer join, so a barcode repeated many times costs one row per task, and
+    the join reuses the partitioning of the two deduplications.
     """
-    before = earlier.where(F.col("code").isNotNull()).select(
-        "code", F.lit(True).alias("in_earlier")
-    ).distinct()
-    after = later.where(F.col("code").isNotNull()).select(
-        "code", F.lit(True).alias("in_later")
-    ).distinct()
+    before = (
+        earlier.where(F.col("code").isNotNull())
+        .select("code")
+        .distinct()
+        .withColumn("in_earlier", F.lit(True))
+    )
+    after = (
+        later.where(F.col("code").isNotNull())
+        .select("code")
+        .distinct()
+        .withColumn("in_later", F.lit(True))
+    )
     change = (
         F.when(F.col("in_earlier").isNull(), F.lit("added"))
         .when(F.col("in_later").isNull(), F.lit("removed"))

@@ -6,10 +6,16 @@ from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins on measured sizes, coalesces small shuffle
 # partitions and splits skewed join partitions; the jobs rely on all three.
+# Broadcasts of tables that grow with the catalogue are decided only on the
+# size adaptive execution measures at run time, not on file-size estimates
+# made before the job starts; explicit broadcasts in the operators follow
+# their own size checks.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10485760",
     "spark.sql.session.timeZone": "UTC",
 }
 
