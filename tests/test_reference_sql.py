@@ -48,7 +48,11 @@ JOB_CASES = {"read_table", "write_table", "run_transform", "run_analysis", "expo
 def _folders(data_dir, name):
     if name in JOB_CASES:
         return [os.path.join(data_dir, "sf0.001")]
-    return [os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "sf0.001")]
+    folders = [os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "sf0.001")]
+    odd = os.path.join(data_dir, "odd")
+    if os.path.isdir(odd) and name != "stage_barcodes":
+        folders.append(odd)
+    return folders
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -66,3 +70,15 @@ def test_numbering_is_exact_on_the_sample_export(spark, data_dir):
         folder, f"SELECT record_id, barcode FROM ({products_sql.STAGE_BARCODES_SQL})"
     )
     assert sorted(map(tuple, ours)) == sorted(expected)
+
+
+def test_staging_without_ids_on_the_odd_export(spark, data_dir):
+    """The odd export holds rows that tie on every sort key yet differ; compare without ids."""
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd export")
+    ours = from_folder.stage_barcodes(spark, folder).drop("record_id").collect()
+    expected = duckdb_rows(
+        folder, f"SELECT * EXCLUDE (record_id) FROM ({products_sql.STAGE_BARCODES_SQL})"
+    )
+    assert difference(ours, expected) == ""
