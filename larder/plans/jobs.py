@@ -77,7 +77,8 @@ def run_extract(
     write_table(spread_small_input(products), root, RAW, "products")
     write_table(recipes, root, RAW, "recipes")
     return load_audit(
-        read_table(spark, root, RAW, "products"), read_table(spark, root, RAW, "recipes")
+        read_table(spark, root, RAW, "products", schema=products.schema),
+        read_table(spark, root, RAW, "recipes", schema=recipes.schema),
     )
 
 
@@ -122,7 +123,7 @@ def run_transform(
     def store(df: DataFrame, layer: str, name: str) -> DataFrame:
         write_table(df, root, layer, name)
         on_table_written(layer, name)
-        return read_table(spark, root, layer, name)
+        return read_table(spark, root, layer, name, schema=df.schema)
 
     ids_scratch = new_scratch_path(spark, "transform-ids")
     try:
@@ -136,20 +137,29 @@ def run_transform(
             ANALYTICAL,
             "logical_products",
         )
-        store(product_barcode_mapping(barcodes, logical), ANALYTICAL, "product_barcode_mapping")
+        mapping = store(
+            product_barcode_mapping(barcodes, logical), ANALYTICAL, "product_barcode_mapping"
+        )
         recipe_ing = store(recipe_ingredients(raw_recipes), STAGING, "recipe_ingredients")
         product_ing = store(product_ingredients(barcodes), STAGING, "product_ingredient_mapping")
-        store(ingredient_matches(recipe_ing, product_ing), ANALYTICAL, "ingredient_tag_match")
+        matches = store(
+            ingredient_matches(recipe_ing, product_ing), ANALYTICAL, "ingredient_tag_match"
+        )
     finally:
         remove_scratch(spark, ids_scratch)
-    return transform_audit_of(spark, root)
+    return transform_audit(barcodes, recipe_ing, product_ing, logical, mapping, matches)
 
 
 def run_analysis(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The nine reports over the tables that ``run_transform`` stored, labelled."""
-    t = stored_transform_tables(spark, root)
+    """The nine reports over the tables that ``run_transform`` stored, labelled.
+
+    Only the four tables the reports read are opened.
+    """
     return analysis_reports(
-        t["barcodes"], t["logical"], t["recipe_ingredients"], t["product_ingredients"]
+        read_table(spark, root, STAGING, "barcodes"),
+        read_table(spark, root, ANALYTICAL, "logical_products"),
+        read_table(spark, root, STAGING, "recipe_ingredients"),
+        read_table(spark, root, STAGING, "product_ingredient_mapping"),
     )
 
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RAW = "raw_layer"
 STAGING = "staging_layer"
@@ -37,9 +38,16 @@ def write_table(df: DataFrame, root: str, layer: str, name: str) -> None:
     df.write.mode("overwrite").parquet(table_path(root, layer, name))
 
 
-def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Scan a table that an earlier step or job stored."""
-    return spark.read.parquet(table_path(root, layer, name))
+def read_table(
+    spark: SparkSession, root: str, layer: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """Scan a table that an earlier step or job stored.
+
+    A caller that knows the schema (because it just wrote the table) passes it,
+    which spares the job Spark otherwise runs to read Parquet footers.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, layer, name))
 
 
 def _quote(identifier: str) -> str:
