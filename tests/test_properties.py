@@ -6,7 +6,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from larder.functions.expressions import TRIM_CHARACTERS, rounded_percentage
 from larder.operators.ingredients import recipe_ingredients
