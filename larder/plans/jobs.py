@@ -65,7 +65,8 @@ def run_extract(
     Products are read from Parquet, keeping the eight used columns; a missing
     one fails the job. Recipes are read from a header CSV with doubled-quote
     escaping, or from Parquet with ``recipes_format="parquet"``. Both tables
-    replace earlier contents. Returns the load audit over the stored tables.
+    replace earlier contents, and the raw layer is registered in the session
+    catalog if absent. Returns the load audit over the stored tables.
     """
     products = load_products(spark, products_path)
     if recipes_format == "csv":
@@ -76,6 +77,7 @@ def run_extract(
         raise ValueError(f"unknown recipe format: {recipes_format}")
     write_table(spread_small_input(products), root, RAW, "products")
     write_table(recipes, root, RAW, "recipes")
+    register_layers(spark, root, (RAW,))
     return load_audit(
         read_table(spark, root, RAW, "products", schema=products.schema),
         read_table(spark, root, RAW, "recipes", schema=recipes.schema),
@@ -114,8 +116,10 @@ def run_transform(
 
     Barcodes are staged and stored first; every later table reads the stored
     copy, so record ids are computed once and every table agrees on them.
-    Each table replaces earlier contents. ``on_table_written`` is told about
-    each stored table, for progress reporting. Returns the transform audit.
+    Each table replaces earlier contents, and the staging and analytical
+    layers are registered in the session catalog. ``on_table_written`` is told
+    about each stored table, for progress reporting. Returns the transform
+    audit.
     """
     raw_products = read_table(spark, root, RAW, "products")
     raw_recipes = read_table(spark, root, RAW, "recipes")
@@ -147,6 +151,7 @@ def run_transform(
         )
     finally:
         remove_scratch(spark, ids_scratch)
+    register_layers(spark, root, (STAGING, ANALYTICAL))
     return transform_audit(barcodes, recipe_ing, product_ing, logical, mapping, matches)
 
 
@@ -173,14 +178,13 @@ def run_all_phases(
     """Extract, transform and analyse, in that order, as one refresh.
 
     Each phase finishes before the next starts; the reports are stored under
-    ``root/reports`` and the eight layer tables are registered in the session
-    catalog. Returns the two load audit rows and the seven transform audit
-    rows, read from the stored tables.
+    ``root/reports``, and the phases leave all eight layer tables registered in
+    the session catalog. Returns the two load audit rows and the seven
+    transform audit rows.
     """
     extract = run_extract(spark, products_path, recipes_path, root, recipes_format)
     transform = run_transform(spark, root)
     export_reports(run_analysis(spark, root), root)
-    register_layers(spark, root)
     return extract.unionByName(transform)
 
 

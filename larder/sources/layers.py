@@ -83,17 +83,19 @@ def _plain(path: str) -> str:
     return "/" + path.strip("/")
 
 
-def register_layers(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+def register_layers(
+    spark: SparkSession, root: str, layers: tuple[str, ...] = LAYERS
+) -> list[tuple[str, str]]:
     """Make every stored table queryable as ``layer.table`` in the session catalog.
 
-    Each layer becomes a namespace whose location is the layer folder, and each
-    stored table an external Parquet table over its folder. Both are created
-    only if absent, so registering again changes nothing. A table registered
-    earlier over another store is pointed at this one. Tables not yet stored
-    are skipped. Returns the registered (layer, table) pairs.
+    Each of ``layers`` becomes a namespace whose location is the layer folder,
+    and each stored table an external Parquet table over its folder. Both are
+    created only if absent, so registering again changes nothing. A table
+    registered earlier over another store is pointed at this one. Tables not
+    yet stored are skipped. Returns the registered (layer, table) pairs.
     """
     registered = []
-    for layer in LAYERS:
+    for layer in layers:
         layer_dir = f"{root.rstrip('/')}/{layer}"
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {_quote(layer)} LOCATION {_literal(layer_dir)}"
