@@ -12,6 +12,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     the next shuffle runs in that task. A round-robin repartition lets the
     following work use every core. A large input already has more splits
     than cores and is returned unchanged, so this costs nothing at scale.
+
+    Call it on a scan: counting the partitions of a plan that contains a
+    shuffle would run that shuffle first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -13,6 +13,7 @@ from pyspark.sql.types import MapType, StructType, ArrayType, DataType
 
 from larder.functions.expressions import normalize_text, trim_spaces
 from larder.functions.ids import dense_ids
+from larder.functions.partitions import spread_small_input
 
 # Output columns of the staged barcode table, in order.
 BARCODE_COLUMNS = (
@@ -146,8 +147,11 @@ def stage_barcodes(
     """The staged barcode table: ``staged_rows`` numbered 1..N by ``record_order``.
 
     Numbering needs one range shuffle of the staged rows; see ``dense_ids``.
+    That shuffle evaluates its input twice (to sample split points, then to
+    move rows), so an export scanned as fewer splits than there are cores is
+    spread first and both passes use every core.
     """
-    staged = staged_rows(products, lang)
+    staged = staged_rows(spread_small_input(products), lang)
     return dense_ids(staged, record_order(staged), "record_id", scratch_path).select(
         *BARCODE_COLUMNS
     )
