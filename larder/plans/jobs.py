@@ -77,7 +77,12 @@ def run_extract(
         raise ValueError(f"unknown recipe format: {recipes_format}")
     write_table(spread_small_input(products), root, RAW, "products")
     write_table(recipes, root, RAW, "recipes")
-    register_layers(spark, root, (RAW,))
+    register_layers(
+        spark,
+        root,
+        (RAW,),
+        {(RAW, "products"): products.schema, (RAW, "recipes"): recipes.schema},
+    )
     return load_audit(
         read_table(spark, root, RAW, "products", schema=products.schema),
         read_table(spark, root, RAW, "recipes", schema=recipes.schema),
@@ -151,7 +156,17 @@ def run_transform(
         )
     finally:
         remove_scratch(spark, ids_scratch)
-    register_layers(spark, root, (STAGING, ANALYTICAL))
+    written = {
+        (STAGING, "barcodes"): barcodes,
+        (STAGING, "recipe_ingredients"): recipe_ing,
+        (STAGING, "product_ingredient_mapping"): product_ing,
+        (ANALYTICAL, "logical_products"): logical,
+        (ANALYTICAL, "product_barcode_mapping"): mapping,
+        (ANALYTICAL, "ingredient_tag_match"): matches,
+    }
+    register_layers(
+        spark, root, (STAGING, ANALYTICAL), {key: df.schema for key, df in written.items()}
+    )
     return transform_audit(barcodes, recipe_ing, product_ing, logical, mapping, matches)
 
 

@@ -84,7 +84,10 @@ def _plain(path: str) -> str:
 
 
 def register_layers(
-    spark: SparkSession, root: str, layers: tuple[str, ...] = LAYERS
+    spark: SparkSession,
+    root: str,
+    layers: tuple[str, ...] = LAYERS,
+    schemas: Mapping[tuple[str, str], StructType] | None = None,
 ) -> list[tuple[str, str]]:
     """Make every stored table queryable as ``layer.table`` in the session catalog.
 
@@ -92,8 +95,11 @@ def register_layers(
     and each stored table an external Parquet table over its folder. Both are
     created only if absent, so registering again changes nothing. A table
     registered earlier over another store is pointed at this one. Tables not
-    yet stored are skipped. Returns the registered (layer, table) pairs.
+    yet stored are skipped. ``schemas`` maps (layer, table) to the schema a job
+    just wrote, which spares reading Parquet footers to infer it. Returns the
+    registered (layer, table) pairs.
     """
+    schemas = schemas or {}
     registered = []
     for layer in layers:
         layer_dir = f"{root.rstrip('/')}/{layer}"
@@ -106,9 +112,11 @@ def register_layers(
                 continue
             qualified = f"{_quote(layer)}.{_quote(name)}"
             if not spark.catalog.tableExists(f"{layer}.{name}"):
-                spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet "
-                    f"LOCATION {_literal(location)}"
+                spark.catalog.createTable(
+                    f"{layer}.{name}",
+                    path=location,
+                    source="parquet",
+                    schema=schemas.get((layer, name)),
                 )
             else:
                 if not _same_location(_location_of(spark, qualified), location):
