@@ -90,8 +90,10 @@ def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Build the store, store the nine reports twice, and size the stored copies."""
     root = _built_store(spark, folder, "export-reports")
     layers.export_reports(jobs.run_analysis(spark, root), root)
-    layers.export_reports(jobs.run_analysis(spark, root), root)
-    return jobs.stored_report_sizes(spark, root, rep.REPORT_NAMES)
+    reports = jobs.run_analysis(spark, root)
+    layers.export_reports(reports, root)
+    schemas = {label: df.schema for label, df in reports.items()}
+    return jobs.stored_report_sizes(spark, root, rep.REPORT_NAMES, schemas)
 
 
 # Table builders

@@ -203,6 +203,8 @@ def run_all_phases(
     return extract.unionByName(transform)
 
 
-def stored_report_sizes(spark: SparkSession, root: str, labels) -> DataFrame:
+def stored_report_sizes(
+    spark: SparkSession, root: str, labels, schemas: dict | None = None
+) -> DataFrame:
     """Report sizes read back from the reports stored under ``root``."""
-    return report_sizes(read_reports(spark, root, labels))
+    return report_sizes(read_reports(spark, root, labels, schemas=schemas))

@@ -155,9 +155,19 @@ def export_reports(
 
 
 def read_reports(
-    spark: SparkSession, root: str, labels, folder: str = REPORTS_FOLDER
+    spark: SparkSession,
+    root: str,
+    labels,
+    folder: str = REPORTS_FOLDER,
+    schemas: Mapping[str, StructType] | None = None,
 ) -> dict[str, DataFrame]:
-    """Read back reports stored by ``export_reports``."""
-    return {
-        label: spark.read.parquet(f"{root.rstrip('/')}/{folder}/{label}") for label in labels
-    }
+    """Read back reports stored by ``export_reports``.
+
+    ``schemas`` maps labels to known report schemas, which spares the footer reads.
+    """
+    schemas = schemas or {}
+    out = {}
+    for label in labels:
+        reader = spark.read if label not in schemas else spark.read.schema(schemas[label])
+        out[label] = reader.parquet(f"{root.rstrip('/')}/{folder}/{label}")
+    return out
