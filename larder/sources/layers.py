@@ -94,8 +94,8 @@ def register_layers(
     Each of ``layers`` becomes a namespace whose location is the layer folder,
     and each stored table an external Parquet table over its folder. Both are
     created only if absent, so registering again changes nothing. A table
-    registered earlier over another store is pointed at this one. Tables not
-    yet stored are skipped. ``schemas`` maps (layer, table) to the schema a job
+    registered earlier over another store is pointed at this one (it keeps the
+    columns it was registered with). Tables not yet stored are skipped. ``schemas`` maps (layer, table) to the schema a job
     just wrote, which spares reading Parquet footers to infer it. Returns the
     registered (layer, table) pairs.
     """
@@ -137,6 +137,8 @@ def registered_row_counts(spark: SparkSession, tables) -> DataFrame:
         .select(F.lit(layer).alias("namespace"), F.lit(name).alias("table_name"), "row_count")
         for layer, name in tables
     ]
+    if not parts:
+        return spark.createDataFrame([], "namespace string, table_name string, row_count bigint")
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
