@@ -90,3 +90,9 @@ def test_analysis_fails_instead_of_skipping_a_report(spark, tmp_path):
     jobs.run_extract(spark, products_path, recipes_path, root)
     with pytest.raises(Exception):
         jobs.run_analysis(spark, root)
+
+
+def test_unknown_recipe_format_is_refused(spark, tmp_path):
+    products_path, recipes_path = fixtures.write_inputs(spark, str(tmp_path / "in"))
+    with pytest.raises(ValueError, match="recipe format"):
+        jobs.run_extract(spark, products_path, recipes_path, str(tmp_path / "s"), "json")

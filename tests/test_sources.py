@@ -73,3 +73,27 @@ def test_export_reports_replaces_each_report(spark, store):
     layers.export_reports(reports, store)
     back = layers.read_reports(spark, store, ["a", "b"])
     assert back["a"].count() == 5 and back["b"].count() == 1
+
+
+def test_recipe_types_can_be_inferred(spark, tmp_path):
+    path = str(tmp_path / "recipes_csv")
+    (
+        fixtures.recipes(spark)
+        .write.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("emptyValue", '""')
+        .csv(path)
+    )
+    loaded = load_recipes(spark, path, schema=None)
+    assert dict(loaded.dtypes)["id"] in ("int", "bigint")
+    assert loaded.where("id = 1").first()["ingredients"] == '["en:oats", "en:salt","en:salt"]'
+
+
+def test_register_only_the_layers_asked_for(spark, tmp_path):
+    root = str(tmp_path / "store")
+    layers.write_table(fixtures.recipes(spark), root, layers.RAW, "recipes")
+    layers.write_table(fixtures.recipes(spark), root, layers.STAGING, "recipe_ingredients")
+    got = layers.register_layers(spark, root, (layers.STAGING,))
+    assert got == [(layers.STAGING, "recipe_ingredients")]
+    assert layers.registered_row_counts(spark, []).count() == 0
