@@ -123,3 +123,38 @@ def export_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
         .groupBy(change.alias("change"))
         .agg(F.count(F.lit(1)).alias("barcodes"))
     )
+
+
+def logical_product_changes(earlier_barcodes: DataFrame, later_barcodes: DataFrame) -> DataFrame:
+    """Per logical product key, its staged rows before and after a refresh.
+
+    Columns: ``logical_product_key``, ``barcodes_before`` and
+    ``barcodes_after`` (0 when the key is absent from that side) and
+    ``change``: ``added``, ``removed``, ``grown``, ``shrunk`` or ``same``.
+    Each side is grouped with map-side partial aggregation before the outer
+    join, which then reuses that partitioning.
+    """
+    before = (
+        _keyed(earlier_barcodes)
+        .groupBy("logical_product_key")
+        .agg(F.count(F.lit(1)).alias("barcodes_before"))
+    )
+    after = (
+        _keyed(later_barcodes)
+        .groupBy("logical_product_key")
+        .agg(F.count(F.lit(1)).alias("barcodes_after"))
+    )
+    joined = before.join(after, "logical_product_key", "full_outer").select(
+        "logical_product_key",
+        F.coalesce("barcodes_before", F.lit(0).cast("long")).alias("barcodes_before"),
+        F.coalesce("barcodes_after", F.lit(0).cast("long")).alias("barcodes_after"),
+    )
+    b, a = F.col("barcodes_before"), F.col("barcodes_after")
+    change = (
+        F.when(b == 0, F.lit("added"))
+        .when(a == 0, F.lit("removed"))
+        .when(a > b, F.lit("grown"))
+        .when(a < b, F.lit("shrunk"))
+        .otherwise(F.lit("same"))
+    )
+    return joined.select("*", change.alias("change"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from larder.operators.ingredients_sql import ingredient_ctes
+from larder.operators.products_sql import staged_ctes
 from larder.operators.reports_sql import percentage_sql
 
 _CTES = ingredient_ctes("products")
@@ -37,3 +38,28 @@ SELECT CASE WHEN a.code IS NULL THEN 'added' WHEN b.code IS NULL THEN 'removed'
        count(*) AS barcodes
 FROM a FULL OUTER JOIN b ON a.code = b.code
 GROUP BY 1"""
+
+
+def _keyed_counts(source: str, column: str) -> str:
+    ctes = staged_ctes(source)
+    return f"""SELECT * FROM (WITH {ctes}
+    SELECT logical_product_key, count(*) AS {column}
+    FROM staged WHERE is_groupable AND logical_product_key IS NOT NULL
+    GROUP BY logical_product_key)"""
+
+
+LOGICAL_PRODUCT_CHANGES_SQL = f"""
+WITH b AS ({_keyed_counts('products', 'n')}),
+a AS ({_keyed_counts('products_next', 'n')}),
+j AS (
+    SELECT coalesce(b.logical_product_key, a.logical_product_key) AS logical_product_key,
+           coalesce(b.n, 0) AS barcodes_before, coalesce(a.n, 0) AS barcodes_after
+    FROM b FULL OUTER JOIN a ON b.logical_product_key = a.logical_product_key
+)
+SELECT logical_product_key, barcodes_before, barcodes_after,
+       CASE WHEN barcodes_before = 0 THEN 'added'
+            WHEN barcodes_after = 0 THEN 'removed'
+            WHEN barcodes_after > barcodes_before THEN 'grown'
+            WHEN barcodes_after < barcodes_before THEN 'shrunk'
+            ELSE 'same' END AS change
+FROM j"""

@@ -3,6 +3,7 @@ from larder.operators.consistency import (
     brand_spelling_variants,
     export_changes,
     ingredient_coverage_by_recipe,
+    logical_product_changes,
 )
 from larder.operators.ingredients import product_ingredients, recipe_ingredients
 from larder.operators.products import staged_rows
@@ -39,3 +40,22 @@ def test_export_changes(spark):
         earlier.where("code = '001'").selectExpr("'999' AS code", *[c for c in earlier.columns if c != "code"])
     )
     assert _rows(export_changes(earlier, later)) == [("added", 1), ("kept", 2), ("removed", 12)]
+
+
+def test_logical_product_changes(spark):
+    earlier = staged_rows(fixtures.products(spark))
+    later_products = fixtures.products(spark).where("code in ('001', '002', '013')").unionByName(
+        fixtures.products(spark).where("code = '001'")
+    )
+    later = staged_rows(later_products)
+    assert _rows(logical_product_changes(earlier, later)) == [
+        ("acme_", 1, 0, "removed"),
+        ("acme_oat bar", 3, 3, "same"),
+        ("duo_a", 1, 0, "removed"),
+        ("duo_b", 1, 0, "removed"),
+        ("solo_tea", 2, 0, "removed"),
+        ("x_y_a", 2, 1, "shrunk"),
+    ]
+    grown = staged_rows(fixtures.products(spark).unionByName(fixtures.products(spark).where("code = '010'")))
+    changes = {r[0]: r[3] for r in logical_product_changes(earlier, grown).collect()}
+    assert changes["duo_a"] == "grown" and changes["acme_"] == "same"

@@ -39,6 +39,7 @@ CASES = {
     "brand_spelling_variants": consistency_sql.BRAND_SPELLING_VARIANTS_SQL,
     "ingredient_coverage_by_recipe": consistency_sql.INGREDIENT_COVERAGE_BY_RECIPE_SQL,
     "export_changes": consistency_sql.EXPORT_CHANGES_SQL,
+    "logical_product_changes": consistency_sql.LOGICAL_PRODUCT_CHANGES_SQL,
 }
 
 # The store-building runs are slow; they are checked at the smallest scale.
