@@ -1,4 +1,4 @@
-"""Helpers that compare Spark results with DuckDB reference SQL as multisets of rows."""
+"""Helpers that compare Spark results with the rows of DuckDB SQL, as multisets."""
 
 from __future__ import annotations
 
@@ -41,9 +41,9 @@ def duckdb_rows(folder: str, sql: str) -> list:
         con.close()
 
 
-def difference(spark_rows, reference_rows) -> str:
+def difference(spark_rows, expected_rows) -> str:
     """Empty when equal as multisets; otherwise a short description of the gap."""
-    ours, theirs = normalized_rows(spark_rows), normalized_rows(reference_rows)
+    ours, theirs = normalized_rows(spark_rows), normalized_rows(expected_rows)
     if ours == theirs:
         return ""
     extra = list((ours - theirs).elements())[:3]

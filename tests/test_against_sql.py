@@ -1,4 +1,4 @@
-"""Each run over a sample export folder equals its DuckDB reference SQL."""
+"""Each run over a sample export folder equals the DuckDB SQL that states its result."""
 
 import os
 
@@ -57,7 +57,7 @@ def _folders(data_dir, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name):
+def test_matches_its_sql(spark, data_dir, name):
     for folder in _folders(data_dir, name):
         ours = getattr(from_folder, name)(spark, folder).collect()
         expected = duckdb_rows(folder, CASES[name])
