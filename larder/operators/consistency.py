@@ -158,3 +158,31 @@ def logical_product_changes(earlier_barcodes: DataFrame, later_barcodes: DataFra
         .otherwise(F.lit("same"))
     )
     return joined.select("*", change.alias("change"))
+
+
+def canonical_name_conflicts(barcodes: DataFrame) -> DataFrame:
+    """Multi-row logical products where no single row holds both canonical values.
+
+    The canonical brand and name are two independent least values, so they can
+    come from different rows. A row holding both exists exactly when the least
+    (brand, name) pair, compared brand first, carries the least name; one
+    aggregation per key decides it, with no join back to the rows. Columns:
+    ``logical_product_key``, ``canonical_brand``, ``canonical_product_name``,
+    ``barcode_count``.
+    """
+    groups = (
+        _keyed(barcodes)
+        .groupBy("logical_product_key")
+        .agg(
+            F.min("brands").alias("canonical_brand"),
+            F.min("normalized_product_name").alias("canonical_product_name"),
+            F.count(F.lit(1)).alias("barcode_count"),
+            F.min(F.struct("brands", "normalized_product_name")).alias("least_pair"),
+        )
+    )
+    conflict = F.col("least_pair").getField("normalized_product_name") != F.col(
+        "canonical_product_name"
+    )
+    return groups.where((F.col("barcode_count") > 1) & conflict).select(
+        "logical_product_key", "canonical_brand", "canonical_product_name", "barcode_count"
+    )

@@ -63,3 +63,15 @@ SELECT logical_product_key, barcodes_before, barcodes_after,
             WHEN barcodes_after < barcodes_before THEN 'shrunk'
             ELSE 'same' END AS change
 FROM j"""
+
+
+CANONICAL_NAME_CONFLICTS_SQL = f"""WITH {_CTES}
+SELECT l.logical_product_key, l.canonical_brand, l.canonical_product_name, l.barcode_count
+FROM logical l
+WHERE l.barcode_count > 1
+  AND NOT EXISTS (
+    SELECT 1 FROM staged s
+    WHERE s.logical_product_key = l.logical_product_key
+      AND s.brands = l.canonical_brand
+      AND s.normalized_product_name = l.canonical_product_name
+  )"""

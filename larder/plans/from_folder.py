@@ -200,6 +200,10 @@ def export_changes(spark: SparkSession, folder: str) -> DataFrame:
     return con.export_changes(_products(spark, folder), later)
 
 
+def canonical_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return con.canonical_name_conflicts(_unnumbered(spark, folder))
+
+
 def logical_product_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Logical product sizes in ``products.parquet`` against ``products_next.parquet``."""
     later = prod.staged_rows(read_products(spark, _file(folder, PRODUCTS_NEXT_FILE)))

@@ -40,6 +40,7 @@ CASES = {
     "ingredient_coverage_by_recipe": consistency_sql.INGREDIENT_COVERAGE_BY_RECIPE_SQL,
     "export_changes": consistency_sql.EXPORT_CHANGES_SQL,
     "logical_product_changes": consistency_sql.LOGICAL_PRODUCT_CHANGES_SQL,
+    "canonical_name_conflicts": consistency_sql.CANONICAL_NAME_CONFLICTS_SQL,
 }
 
 # The store-building runs are slow; they are checked at the smallest scale.

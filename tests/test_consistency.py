@@ -4,6 +4,7 @@ from larder.operators.consistency import (
     export_changes,
     ingredient_coverage_by_recipe,
     logical_product_changes,
+    canonical_name_conflicts,
 )
 from larder.operators.ingredients import product_ingredients, recipe_ingredients
 from larder.operators.products import staged_rows
@@ -59,3 +60,10 @@ def test_logical_product_changes(spark):
     grown = staged_rows(fixtures.products(spark).unionByName(fixtures.products(spark).where("code = '010'")))
     changes = {r[0]: r[3] for r in logical_product_changes(earlier, grown).collect()}
     assert changes["duo_a"] == "grown" and changes["acme_"] == "same"
+
+
+def test_canonical_values_from_different_rows(spark):
+    # The least brand " ACME " sits on the row named "oat bar", which is also the
+    # least name, so that group has a row with both; "x_y_a" does not.
+    staged = staged_rows(fixtures.products(spark))
+    assert _rows(canonical_name_conflicts(staged)) == [("x_y_a", "x", "a", 2)]
