@@ -64,12 +64,13 @@ def _is_stored(spark: SparkSession, location: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
-def _location_of(spark: SparkSession, qualified: str) -> str | None:
+def _table_details(spark: SparkSession, qualified: str) -> dict[str, str]:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
-    for row in rows:
-        if row[0] == "Location":
-            return row[1]
-    return None
+    return {row[0]: row[1] for row in rows if row[0] in ("Location", "Type")}
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
 def _same_location(registered: str | None, wanted: str) -> bool:
@@ -94,8 +95,9 @@ def register_layers(
     Each of ``layers`` becomes a namespace whose location is the layer folder,
     and each stored table an external Parquet table over its folder. Both are
     created only if absent, so registering again changes nothing. A table
-    registered earlier over another store is pointed at this one (it keeps the
-    columns it was registered with). Tables not yet stored are skipped. ``schemas`` maps (layer, table) to the schema a job
+    registered earlier over another store is pointed at this one; when its
+    columns differ from the ones in ``schemas`` and the table is external, it
+    is registered afresh (its files stay). Tables not yet stored are skipped. ``schemas`` maps (layer, table) to the schema a job
     just wrote, which spares reading Parquet footers to infer it. Returns the
     registered (layer, table) pairs.
     """
@@ -119,8 +121,20 @@ def register_layers(
                     schema=schemas.get((layer, name)),
                 )
             else:
-                if not _same_location(_location_of(spark, qualified), location):
-                    spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
+                details = _table_details(spark, qualified)
+                if not _same_location(details.get("Location"), location):
+                    wanted = schemas.get((layer, name))
+                    changed = wanted is not None and _columns(
+                        spark.table(qualified).schema
+                    ) != _columns(wanted)
+                    if changed and details.get("Type") == "EXTERNAL":
+                        # Dropping an external table leaves its files alone.
+                        spark.sql(f"DROP TABLE {qualified}")
+                        spark.catalog.createTable(
+                            f"{layer}.{name}", path=location, source="parquet", schema=wanted
+                        )
+                    else:
+                        spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
                 spark.sql(f"REFRESH TABLE {qualified}")
             registered.append((layer, name))
     return registered

@@ -97,3 +97,15 @@ def test_register_only_the_layers_asked_for(spark, tmp_path):
     got = layers.register_layers(spark, root, (layers.STAGING,))
     assert got == [(layers.STAGING, "recipe_ingredients")]
     assert layers.registered_row_counts(spark, []).count() == 0
+
+
+def test_register_follows_a_store_with_other_columns(spark, tmp_path):
+    first, second = str(tmp_path / "a"), str(tmp_path / "b")
+    narrow = fixtures.recipes(spark).select("id", "name")
+    layers.write_table(narrow, first, layers.STAGING, "recipe_ingredients")
+    layers.register_layers(spark, first, (layers.STAGING,), {(layers.STAGING, "recipe_ingredients"): narrow.schema})
+    wide = fixtures.recipes(spark)
+    layers.write_table(wide, second, layers.STAGING, "recipe_ingredients")
+    layers.register_layers(spark, second, (layers.STAGING,), {(layers.STAGING, "recipe_ingredients"): wide.schema})
+    assert spark.table("staging_layer.recipe_ingredients").columns == wide.columns
+    assert layers.read_table(spark, first, layers.STAGING, "recipe_ingredients").count() == 5
