@@ -63,3 +63,13 @@ def test_small_recipe_side_is_broadcast_and_product_side_streamed(spark, tmp_pat
     matches.collect()
     plan = _plan(matches)
     assert "BroadcastHashJoin" in plan
+
+
+def test_the_only_global_window_runs_over_partition_counts(spark, tmp_path):
+    numbered = stage_barcodes(_products(spark, tmp_path))
+    lines = _plan(numbered).splitlines()
+    windows = [i for i, line in enumerate(lines) if "Window [" in line]
+    assert windows
+    for i in windows:
+        below = next(line for line in lines[i + 1 :] if "Aggregate" in line)
+        assert "keys=[__larder_part" in below

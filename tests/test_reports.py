@@ -100,3 +100,16 @@ def test_analysis_reports_are_labelled_in_order(spark):
     assert tuple(reports) == rep.REPORT_NAMES
     sizes = dict(_rows(rep.report_sizes(reports)))
     assert sizes["unmatched_ingredients"] == 4 and sizes["barcode_count"] == 1
+
+
+def test_reports_do_not_depend_on_input_partitioning(spark):
+    one = rep.analysis_reports(*_tables(spark))
+    products = fixtures.products(spark).repartition(7)
+    barcodes = stage_barcodes(products)
+    logical = logical_products(barcodes)
+    many = rep.analysis_reports(
+        barcodes, logical, recipe_ingredients(fixtures.recipes(spark).repartition(3)),
+        product_ingredients(barcodes),
+    )
+    for name in rep.REPORT_NAMES:
+        assert _rows(one[name]) == _rows(many[name]), name
