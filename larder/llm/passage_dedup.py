@@ -23,7 +23,7 @@ from larder.llm.text_arrays import blocks, scramble, words
 
 SHORT_WORDS = 4
 _STOP = np.isin(np.arange(256), list(b".!?"))
-_UPPER = np.isin(np.arange(256), list(range(65, 91)) + [0xC3])
+_UPPER = np.isin(np.arange(256), list(range(65, 91)))
 _GAP = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -42,9 +42,12 @@ def sentences(content: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
     last_solid = np.maximum.accumulate(np.where(~_GAP[content], np.arange(len(content)), 0))
     ends = last_solid[np.append(starts[1:], len(content)) - 1]
     feeds = np.concatenate([[0], np.cumsum(content == 10)])
-    capital = _UPPER[content[starts]]
-    second = content[np.minimum(starts + 1, len(content) - 1)]
-    capital &= (content[starts] != 0xC3) | (second < 0x9F)
+    # A capital letter with a small one after it; capitals outside ASCII have two bytes.
+    padded = np.append(content, [32, 32])
+    letter, second, third = padded[starts], padded[starts + 1], padded[starts + 2]
+    accented = letter == 0xC3
+    capital = _UPPER[letter] & ~_UPPER[second]
+    capital |= accented & (second < 0x9F) & ~_UPPER[third]
     opens = capital.copy()
     opens[0] = True
     opens[1:] |= _STOP[content[ends[:-1]]] | (feeds[starts[1:]] > feeds[starts[:-1]])

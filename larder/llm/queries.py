@@ -9,10 +9,13 @@ from larder.llm import (
     language_id,
     license_scan,
     mixing,
+    ngram_join,
+    packing,
     passage_dedup,
     personal_data,
     quality_rules,
     spot_signatures,
+    token_counts,
 )
 
 
@@ -96,3 +99,19 @@ def find_personal_spans(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Line and repetition measures of every text, and whether it is kept."""
     return quality_rules.judge_documents(_documents(spark, folder))
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every text, and whether they exceed a short context of 512."""
+    counted = token_counts.count_tokens(_documents(spark, folder))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens."""
+    return packing.pack_documents(_documents(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their word 5-grams."""
+    return ngram_join.near_duplicate_groups(_documents(spark, folder))
