@@ -29,7 +29,8 @@ from larder.llm.text_arrays import blocks, scramble, windows, words
 from larder.sources.scratch import shared_dir
 
 LARGEST_SMALL_SET = 40
-FREQUENT_TEXTS = 16
+FILTER_BITS = 27
+MOST_BROADCAST_IDS = 500_000
 _COMMON = np.uint64(1 << 63)
 _ONE = np.uint64(1)
 
@@ -101,9 +102,11 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _count_ngrams(texts: DataFrame, width: int, slices: Slices) -> DataFrame:
-    """N-grams in many texts; and, without a tag, how often n-grams meet others of their kind.
+    """For each slice, the n-grams that several texts have, and how many texts.
 
-    A task sends its n-grams packed, one row for each slice of the hash range.
+    ``shared`` and ``levels`` are packed lists of their tags and of the number of
+    texts as a power of two. ``met`` sums, over all n-grams of all texts, how many
+    other texts have them. A task sends its n-grams packed, a row for each slice.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,37 +121,72 @@ def _count_ngrams(texts: DataFrame, width: int, slices: Slices) -> DataFrame:
             )
 
     def count(table: pa.Table) -> pa.Table:
-        number = np.uint64(table.column("slice")[0].as_py()) << np.uint64(32)
         tags = np.sort(np.frombuffer(b"".join(table.column("tags").to_pylist()), np.uint32))
         starts = np.flatnonzero(np.append(True, tags[1:] != tags[:-1]))
-        texts_with = np.diff(np.append(starts, len(tags)))
-        many = texts_with >= FREQUENT_TEXTS
-        found = (tags[starts[many]].astype(np.uint64) + number).astype(np.int64)
-        met = int((texts_with.astype(np.int64) * (texts_with - 1)).sum())
+        having = np.diff(np.append(starts, len(tags)))
+        shared = having > 1
+        levels = np.log2(having[shared]).astype(np.uint8)
         return pa.table(
             {
-                "tag": pa.array([*found.tolist(), None], pa.int64()),
-                "texts": pa.array([*texts_with[many].tolist(), len(tags)], pa.int64()),
-                "met": pa.array([0] * len(found) + [met], pa.int64()),
+                "slice": table.column("slice")[:1],
+                "shared": pa.array([tags[starts[shared]].tobytes()], pa.binary()),
+                "levels": pa.array([levels.tobytes()], pa.binary()),
+                "total": pa.array([len(tags)], pa.int64()),
+                "met": pa.array([int((having.astype(np.int64) * (having - 1)).sum())], pa.int64()),
             }
         )
 
     packed = texts.mapInArrow(send, "slice int, tags binary")
-    return packed.groupBy("slice").applyInArrow(count, "tag long, texts long, met long")
+    return packed.groupBy("slice").applyInArrow(
+        count, "slice int, shared binary, levels binary, total long, met long"
+    )
+
 
+class SharedFilter:
+    """Marks n-grams that several texts have, in a bitmap of fixed size.
+
+    Where they are too many, only the more frequent ones are marked. Marks decide
+    which n-grams count as rare, the same way for all texts, so a wrong mark costs
+    time and never a result.
+    """
 
-def _frequent_tags(counted: DataFrame, most: int) -> np.ndarray:
-    """The tags of the most frequent n-grams, at most ``most``, in order."""
-    level = F.floor(F.log2("texts"))
-    tagged = counted.where("tag IS NOT NULL")
-    left, least = most, 64
-    for row in tagged.groupBy(level.alias("level")).count().sort(F.desc("level")).collect():
-        left -= row["count"]
-        if left < 0:
-            break
-        least = row["level"]
-    rows = tagged.where(level >= least).select("tag").toPandas()
-    return np.sort(rows["tag"].to_numpy(np.uint64))
+    def __init__(self, counted: DataFrame, slices: Slices):
+        self.shift = np.uint64(32 + slices.bits - FILTER_BITS)
+        inside, size = np.uint32(self.shift), 1 << (FILTER_BITS - slices.bits)
+
+        def levels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = np.frombuffer(b"".join(batch["levels"]), np.uint8)
+                level, uses = np.unique(found, return_counts=True)
+                yield pd.DataFrame({"level": level, "uses": uses})
+
+        by_level = counted.select("levels").mapInPandas(levels, "level int, uses long")
+        left, least = 1 << (FILTER_BITS - 3), 64
+        for row in by_level.groupBy("level").sum("uses").sort("level", ascending=False).collect():
+            left -= row[1]
+            if left < 0:
+                break
+            least = row["level"]
+
+        def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                marked = []
+                for tags, level in zip(batch["shared"], batch["levels"]):
+                    bits = np.zeros(size, bool)
+                    chosen = np.frombuffer(level, np.uint8) >= least
+                    bits[np.frombuffer(tags, np.uint32)[chosen] >> inside] = True
+                    marked.append(np.packbits(bits).tobytes())
+                yield pd.DataFrame({"slice": batch["slice"], "bits": marked})
+
+        self.bits = np.zeros((1 << slices.bits, size // 8), np.uint8)
+        marked = counted.select("slice", "shared", "levels").mapInPandas(mark, "slice int, bits binary")
+        for row in marked.toLocalIterator():
+            self.bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+        self.bits = self.bits.ravel()
+
+    def has(self, tags: np.ndarray) -> np.ndarray:
+        places = tags >> self.shift
+        return (self.bits[places >> np.uint64(3)] << (places & np.uint64(7)).astype(np.uint8)) & 128 > 0
 
 
 def _needed(size: int, percent: int) -> int:
@@ -207,10 +245,7 @@ def _lists(
             for _, content, rows in blocks(batch.column("text")):
                 sets = ngram_sets(content, rows, width)
                 joined = np.concatenate(sets)
-                if len(common) and len(joined):
-                    tags = slices.tags(joined)
-                    at = np.minimum(np.searchsorted(common, tags), len(common) - 1)
-                    joined[common[at] == tags] |= _COMMON  # common n-grams come last
+                joined[common.has(slices.tags(joined))] |= _COMMON  # these come last
                 ends = np.cumsum([len(s) for s in sets])
                 for grams, own in zip(sets, np.split(joined, ends[:-1])):
                     if len(own) > 1:
@@ -325,8 +360,10 @@ def _sets_of(
                 )
 
     chosen = summaries.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = documents.join(chosen.select("doc_id"), "doc_id", "left_semi")
-    return texts.mapInArrow(read, "node long, grams binary").dropDuplicates(["node"])
+    chosen = chosen.select("doc_id").checkpoint()
+    if chosen.count() <= MOST_BROADCAST_IDS:
+        chosen = F.broadcast(chosen)
+    return documents.join(chosen, "doc_id", "left_semi").mapInArrow(read, "node long, grams binary")
 
 
 def near_duplicate_groups(
@@ -335,7 +372,6 @@ def near_duplicate_groups(
     text_column: str = "text",
     width: int = 5,
     percent: int = 75,
-    most_frequent: int = 500_000,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -353,8 +389,8 @@ def near_duplicate_groups(
     summaries = _summaries(texts, width).checkpoint()
 
     counted = _count_ngrams(texts, width, slices).checkpoint()
-    frequent = spark.sparkContext.broadcast(_frequent_tags(counted, most_frequent))
-    total = counted.where("tag IS NULL").agg(F.sum("met"), F.sum("texts")).first()
+    frequent = spark.sparkContext.broadcast(SharedFilter(counted, slices))
+    total = counted.agg(F.sum("met"), F.sum("total")).first()
     small = summaries.where(F.col("size").between(1, 2 * LARGEST_SMALL_SET))
     sizes = {r["size"]: r["count"] for r in small.groupBy("size").count().collect()}
     limit = small_set_limit(sizes, (total[0] or 0) / max(1, total[1] or 0), percent)
