@@ -3,12 +3,12 @@
 Texts are sets of hashed word 5-grams. Two sets that are alike must share some
 of their rarest 5-grams, so each set is listed under those only. Small sets are
 listed under pairs of 5-grams instead, which hardly any other text shares; the
-size up to which that pays is chosen by cost. Sets that meet in a list are
-compared in full.
+size up to which that pays is chosen by cost.
 
-A group of copies needs no comparison of all its pairs. First each set in a list
-is compared with the list's most central one, which links most of the group;
-after that only sets of different groups still meet.
+Lists with common members make up a candidate group, within which all links must
+lie. A group is cut into blocks of bounded size, and a task compares two blocks
+with each other by counting common n-grams. It returns only as many links as tie
+the sets together, so a large group of copies is never written out as pairs.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from larder.llm.columns import quoted
 from larder.llm.components import connected_components
@@ -31,6 +30,8 @@ from larder.sources.scratch import shared_dir
 LARGEST_SMALL_SET = 40
 FILTER_BITS = 27
 MOST_BROADCAST_IDS = 500_000
+BLOCK_SETS = 256
+_COLUMNS_AT_ONCE = 4096
 _COMMON = np.uint64(1 << 63)
 _ONE = np.uint64(1)
 
@@ -217,31 +218,27 @@ def small_set_limit(sizes: dict[int, int], met: float, percent: int) -> int:
 def _lists(
     texts: DataFrame, width: int, percent: int, limit: int, frequent, slices: Slices
 ) -> DataFrame:
-    """The lists that hold two sets or more: one row for each set in each list.
+    """Candidate links: each list's sets by size, each with the next.
 
-    ``place`` is the number of rarer n-grams in the set, and ``central`` the set
-    of the list that has fewest.
+    A gap in size that no match can bridge is left open, so sets that may match
+    are linked directly or through others.
     """
 
-    def keys_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def keys_of(grams: np.ndarray) -> np.ndarray:
         size = len(grams)
         spare = size - _needed(size, percent)
-        keys, places = [], []
+        keys = [grams[:0]]
         if size * 100 > limit * percent:
             keys.append(grams[: spare + 1])
-            places.append(np.arange(spare + 1))
         if 1 < size <= limit:
             first, second = np.triu_indices(spare + 2, 1)
             keys.append(scramble(grams[first] * np.uint64(3) + grams[second]) >> _ONE)
-            places.append(second - 1)
-        if not keys:
-            return grams[:0], np.zeros(0, np.int64)
-        return np.concatenate(keys), np.concatenate(places)
+        return np.concatenate(keys)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequent.value
         for batch in batches:
-            keys, places, sizes, nodes = [], [], [], []
+            keys, sizes, nodes = [], [], []
             for _, content, rows in blocks(batch.column("text")):
                 sets = ngram_sets(content, rows, width)
                 joined = np.concatenate(sets)
@@ -249,9 +246,8 @@ def _lists(
                 ends = np.cumsum([len(s) for s in sets])
                 for grams, own in zip(sets, np.split(joined, ends[:-1])):
                     if len(own) > 1:
-                        found, place = keys_of(np.sort(own))
+                        found = keys_of(np.sort(own))
                         keys.append(found)
-                        places.append(place)
                         sizes.append(np.full(len(found), len(own)))
                         nodes.append(np.full(len(found), set_key(grams)))
             if not keys:
@@ -263,7 +259,6 @@ def _lists(
                 tags.astype(np.uint32),
                 np.concatenate(nodes)[order].astype(np.int64),
                 np.concatenate(sizes)[order].astype(np.int32),
-                np.concatenate(places)[order].astype(np.int32),
             ]
             cuts = list(slices.cut(tags))
             yield pa.RecordBatch.from_arrays(
@@ -271,74 +266,81 @@ def _lists(
                     pa.array([i for i, _ in cuts], pa.int32()),
                     *[pa.array([c[p].tobytes() for _, p in cuts], pa.binary()) for c in columns],
                 ],
-                names=["slice", "tag", "node", "size", "place"],
+                names=["slice", "tag", "node", "size"],
             )
 
     def gather(table: pa.Table) -> pa.Table:
         def column(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
-        tag, node = column("tag", np.uint32), column("node", np.int64)
-        size, place = column("size", np.int32), column("place", np.int32)
-        order = np.lexsort((node, tag))
-        tag, node, size, place = tag[order], node[order], size[order], place[order]
-        # Exact copies are one set.
-        new = np.append(True, (tag[1:] != tag[:-1]) | (node[1:] != node[:-1]))
-        tag, node, size, place = tag[new], node[new], size[new], place[new]
-        order = np.lexsort((node, place, tag))
-        tag, node, size, place = tag[order], node[order], size[order], place[order]
-        starts = np.flatnonzero(np.append(True, tag[1:] != tag[:-1]))
-        length = np.diff(np.append(starts, len(tag)))
-        central = np.repeat(starts, length)
-        shared = np.repeat(length > 1, length)
-        number = np.int64(table.column("slice")[0].as_py()) << 32
-        return pa.table(
-            {
-                "list": (tag.astype(np.int64) + number)[shared],
-                "node": node[shared],
-                "size": size[shared],
-                "place": place[shared],
-                "central": node[central][shared],
-                "central_size": size[central][shared],
-                "central_place": place[central][shared],
-            }
-        )
-
-    packed = texts.mapInArrow(
-        send, "slice int, tag binary, node binary, size binary, place binary"
-    )
-    return packed.groupBy("slice").applyInArrow(
-        gather,
-        "list long, node long, size int, place int, central long, central_size int, central_place int",
+        tag, node, size = column("tag", np.uint32), column("node", np.int64), column("size", np.int32)
+        order = np.lexsort((node, size, tag))
+        tag, node, size = tag[order], node[order], size[order]
+        linked = (tag[1:] == tag[:-1]) & (node[1:] != node[:-1])
+        linked &= 100 * size[:-1].astype(np.int64) >= percent * size[1:].astype(np.int64)
+        pairs = np.unique(np.stack([node[:-1][linked], node[1:][linked]]), axis=1)
+        return pa.table({"left": pairs[0], "right": pairs[1]})
+
+    packed = texts.mapInArrow(send, "slice int, tag binary, node binary, size binary")
+    return packed.groupBy("slice").applyInArrow(gather, "left long, right long")
+
+
+def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of places of alike sets, enough to tie together all that links connect."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    # Only n-grams that two sets have count; they are numbered and taken in runs.
+    number = np.cumsum(uses > 1) - 1
+    shared = uses[column] > 1
+    row, column = row[shared], number[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, int((uses > 1).sum()), _COLUMNS_AT_ONCE):
+        start, end = np.searchsorted(column, [first, first + _COLUMNS_AT_ONCE])
+        has = np.zeros((len(sets), _COLUMNS_AT_ONCE), np.float32)
+        has[row[start:end], column[start:end] - first] = 1
+        common += (has @ has.T).astype(np.int64)
+    alike = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    links, open_sets = [], np.ones(len(sets), bool)
+    while open_sets.any():
+        waiting = [int(np.argmax(open_sets))]
+        open_sets[waiting[0]] = False
+        while waiting:
+            at = waiting.pop()
+            reached = np.flatnonzero(alike[at] & open_sets).tolist()
+            open_sets[reached] = False
+            links += [(at, other) for other in reached]
+            waiting += reached
+    return links
+
+
+def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of each candidate group, found block by block."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_pylist()
+        sets = [np.frombuffer(grams, np.uint64) for grams in table.column("grams").to_pylist()]
+        pairs = [(nodes[a], nodes[b]) for a, b in links_between(sets, percent)]
+        left, right = zip(*pairs) if pairs else ((), ())
+        return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
+
+    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
+    counts = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = (
+        members.join(counts, "root")
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .select("root", "node", "block", "blocks", other.alias("other"))
+        # Within a large group, a block also meets itself when it meets any other.
+        .where("blocks = 1 OR block <> other")
+        .select("root", "node", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
     )
-
-
-def _can_match(percent: int, *names: str) -> Column:
-    """Whether two sets can still be alike if this list's n-gram is the first they share."""
-    size, place, other_size, other_place = map(F.col, names)
-    most = F.least(size - place, other_size - other_place)
-    return (100 + percent) * most >= percent * (size + other_size)
-
-
-def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes whose sets are alike, by comparing them in full."""
-
-    @F.pandas_udf("boolean")
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for a, b in zip(left, right):
-            one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(one, other, assume_unique=True))
-            found.append(100 * both >= percent * (len(one) + len(other) - both))
-        return pd.Series(found, dtype=bool)
-
-    left = sets.select(F.col("node").alias("left"), F.col("grams").alias("left_grams"))
-    right = sets.select(F.col("node").alias("right"), F.col("grams").alias("right_grams"))
     return (
-        pairs.join(left, "left")
-        .join(right, "right")
-        .where(compare("left_grams", "right_grams"))
-        .select("left", "right")
+        placed.join(sets, "node")
+        .groupBy("root", "a", "b")
+        .applyInArrow(compare, "left long, right long")
     )
 
 
@@ -395,36 +397,10 @@ def near_duplicate_groups(
     sizes = {r["size"]: r["count"] for r in small.groupBy("size").count().collect()}
     limit = small_set_limit(sizes, (total[0] or 0) / max(1, total[1] or 0), percent)
 
-    lists = _lists(texts, width, percent, limit, frequent, slices).checkpoint()
-    sets = _sets_of(texts, lists.select("node").distinct(), summaries, width).checkpoint()
-    ordered = [F.least("node", "central").alias("left"), F.greatest("node", "central").alias("right")]
-    stars = (
-        lists.where("node <> central")
-        .where(_can_match(percent, "size", "place", "central_size", "central_place"))
-        .select(*ordered)
-        .distinct()
-    )
-    links = _alike(stars, sets, percent).checkpoint()
-    groups = connected_components(links)
-
-    # What is left: sets of different groups. A pair that also meets in the list before is left to it.
-    before = F.lag("list").over(Window.partitionBy("node").orderBy("place", "list"))
-    members = (
-        lists.select("list", "node", "size", "place", before.alias("before"))
-        .join(groups, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    mixed = members.groupBy("list").agg(F.min("root").alias("a"), F.max("root").alias("b"))
-    members = members.join(mixed.where("a < b").select("list"), "list", "left_semi").checkpoint()
-    others = members.select("list", *[F.col(c).alias(f"other_{c}") for c in members.columns[1:]])
-    rest = (
-        members.join(others, "list")
-        .where("root < other_root AND (before = other_before) IS NOT TRUE")
-        .where(_can_match(percent, "size", "place", "other_size", "other_place"))
-        .select(F.least("node", "other_node").alias("left"), F.greatest("node", "other_node").alias("right"))
-        .distinct()
-    )
-    groups = connected_components(links.unionByName(_alike(rest, sets, percent)))
+    candidates = connected_components(_lists(texts, width, percent, limit, frequent, slices))
+    nodes = candidates.select("node").union(candidates.select("root")).distinct()
+    sets = _sets_of(texts, nodes, summaries, width)
+    groups = connected_components(_links(candidates, sets, percent))
 
     with_words = summaries.where("size > 0").join(groups, "node", "left")
     with_words = with_words.withColumn("root", F.coalesce("root", "node"))
