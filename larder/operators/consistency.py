@@ -62,6 +62,7 @@ def brand_spelling_variants(barcodes: DataFrame) -> DataFrame:
 
 
 def ingredient_coverage_by_recipe(
+    recipes: DataFrame,
     recipe_ing: DataFrame,
     product_ing: DataFrame,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
@@ -70,7 +71,8 @@ def ingredient_coverage_by_recipe(
 
     Columns: ``recipe_id``, ``distinct_ingredients``, ``matched_ingredients``
     and ``coverage_percentage`` (rounded like the other rates). Rows of a
-    repeated recipe id count together. The product side is reduced to the
+    repeated recipe id count together; a recipe without ingredients has zero
+    counts and a NULL share. The product side is reduced to the
     recipe vocabulary before anything is shuffled.
     """
     present = product_vocabulary_within(product_ing, recipe_ing, broadcast_limit_bytes).select(
@@ -82,7 +84,8 @@ def ingredient_coverage_by_recipe(
         F.count(F.lit(1)).alias("distinct_ingredients"),
         F.count_if(F.col("matched").isNotNull()).cast("long").alias("matched_ingredients"),
     )
-    return counts.select(
+    ids = recipes.select(F.col("id").alias("recipe_id")).distinct()
+    return ids.join(counts, "recipe_id", "left").fillna(0, counts.columns[1:]).select(
         "recipe_id",
         "distinct_ingredients",
         "matched_ingredients",

@@ -148,11 +148,7 @@ def top_ingredients(product_ing: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def barcode_row_stats(barcodes: DataFrame) -> DataFrame:
-    """One row with every count the four staged-row reports need, from one scan.
-
-    The row is cached, so the four reports derived from it read the staged
-    table once between them instead of four times.
-    """
+    """One row with every count the four staged-row reports need, from one scan."""
     return barcodes.agg(
         _count_all().alias("_total"),
         F.count_if(is_blank("brands")).cast("long").alias("missing_brands_rows"),
@@ -160,7 +156,7 @@ def barcode_row_stats(barcodes: DataFrame) -> DataFrame:
         F.count_if(F.array_size("product_name") == F.lit(0))
         .cast("long")
         .alias("empty_product_name_rows"),
-    ).cache()
+    )
 
 
 def _from_stats(stats: DataFrame, count_name: str, pct_name: str) -> DataFrame:
@@ -177,9 +173,11 @@ def analysis_reports(
 ) -> dict[str, DataFrame]:
     """The nine reports, labelled, over the staged and analytical tables.
 
-    The four reports over all staged rows share one aggregation.
+    The four reports over all staged rows are made from one row of counts, which
+    is computed here and now, so every call reports the tables as they are.
     """
-    stats = barcode_row_stats(barcodes)
+    counts = barcode_row_stats(barcodes)
+    stats = barcodes.sparkSession.createDataFrame([counts.first()], counts.schema)
     return {
         "barcode_count": stats.select(F.col("_total").alias("barcode_rows")),
         "duplicate_group_count": duplicate_group_count(logical),

@@ -189,9 +189,9 @@ def brand_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingredient_coverage_by_recipe(spark: SparkSession, folder: str) -> DataFrame:
-    recipe_ing = ing.recipe_ingredients(_recipes(spark, folder))
+    recipes = _recipes(spark, folder)
     product_ing = ing.product_ingredients(_unnumbered(spark, folder))
-    return con.ingredient_coverage_by_recipe(recipe_ing, product_ing)
+    return con.ingredient_coverage_by_recipe(recipes, ing.recipe_ingredients(recipes), product_ing)
 
 
 def export_changes(spark: SparkSession, folder: str) -> DataFrame:

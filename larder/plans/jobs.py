@@ -15,7 +15,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.functions.partitions import spread_small_input
 from larder.operators.ingredients import (
     ingredient_matches,
     product_ingredients,
@@ -40,6 +39,7 @@ from larder.sources.layers import (
     read_reports,
     read_table,
     register_layers,
+    replace_tables,
     write_table,
 )
 from larder.sources.scratch import new_scratch_path, remove_scratch
@@ -65,8 +65,9 @@ def run_extract(
     Products are read from Parquet, keeping the eight used columns; a missing
     one fails the job. Recipes are read from a header CSV with doubled-quote
     escaping, or from Parquet with ``recipes_format="parquet"``. Both tables
-    replace earlier contents, and the raw layer is registered in the session
-    catalog if absent. Returns the load audit over the stored tables.
+    replace earlier contents, but only after both inputs were read in full, so
+    a bad file leaves the earlier tables as they are. Tables that the session
+    catalog lacks are registered. Returns the load audit over the stored tables.
     """
     products = load_products(spark, products_path)
     if recipes_format == "csv":
@@ -75,13 +76,13 @@ def run_extract(
         recipes = load_recipes_parquet(spark, recipes_path)
     else:
         raise ValueError(f"unknown recipe format: {recipes_format}")
-    write_table(spread_small_input(products), root, RAW, "products")
-    write_table(recipes, root, RAW, "recipes")
+    replace_tables(spark, {(RAW, "products"): products, (RAW, "recipes"): recipes}, root)
     register_layers(
         spark,
         root,
         (RAW,),
         {(RAW, "products"): products.schema, (RAW, "recipes"): recipes.schema},
+        repoint=False,
     )
     return load_audit(
         read_table(spark, root, RAW, "products", schema=products.schema),
@@ -121,8 +122,8 @@ def run_transform(
 
     Barcodes are staged and stored first; every later table reads the stored
     copy, so record ids are computed once and every table agrees on them.
-    Each table replaces earlier contents, and the staging and analytical
-    layers are registered in the session catalog. ``on_table_written`` is told
+    Each table replaces earlier contents, and tables that the session catalog
+    lacks are registered. ``on_table_written`` is told
     about each stored table, for progress reporting. Returns the transform
     audit.
     """
@@ -165,7 +166,11 @@ def run_transform(
         (ANALYTICAL, "ingredient_tag_match"): matches,
     }
     register_layers(
-        spark, root, (STAGING, ANALYTICAL), {key: df.schema for key, df in written.items()}
+        spark,
+        root,
+        (STAGING, ANALYTICAL),
+        {key: df.schema for key, df in written.items()},
+        repoint=False,
     )
     return transform_audit(barcodes, recipe_ing, product_ing, logical, mapping, matches)
 
@@ -193,8 +198,8 @@ def run_all_phases(
     """Extract, transform and analyse, in that order, as one refresh.
 
     Each phase finishes before the next starts; the reports are stored under
-    ``root/reports``, and the phases leave all eight layer tables registered in
-    the session catalog. Returns the two load audit rows and the seven
+    ``root/reports``. A table already registered over another store stays there;
+    ``register_layers`` points it at this one. Returns the two load audit rows and the seven
     transform audit rows.
     """
     extract = run_extract(spark, products_path, recipes_path, root, recipes_format)

@@ -3,7 +3,7 @@
 A run replaces whole tables, never appends or merges, so a job that stopped
 part way is recovered by running it again. No step reads and overwrites the
 same table, because Spark's overwrite deletes the old files before the new
-ones are complete.
+ones are complete; ``replace_tables`` first makes sure that the new ones can be.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.sources.scratch import new_scratch_path, remove_scratch
+
 RAW = "raw_layer"
 STAGING = "staging_layer"
 ANALYTICAL = "analytical_layer"
@@ -38,6 +40,24 @@ def write_table(df: DataFrame, root: str, layer: str, name: str) -> None:
     df.write.mode("overwrite").parquet(table_path(root, layer, name))
 
 
+def replace_tables(
+    spark: SparkSession, tables: Mapping[tuple[str, str], DataFrame], root: str
+) -> None:
+    """Store several (layer, table) results, but none unless all can be computed.
+
+    Each result is first written to a scratch folder. An input that fails on the
+    way leaves every stored table as it was.
+    """
+    scratch = new_scratch_path(spark, "replace")
+    try:
+        for (layer, name), df in tables.items():
+            write_table(df, scratch, layer, name)
+        for (layer, name), df in tables.items():
+            write_table(read_table(spark, scratch, layer, name, df.schema), root, layer, name)
+    finally:
+        remove_scratch(spark, scratch)
+
+
 def read_table(
     spark: SparkSession, root: str, layer: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
@@ -89,16 +109,18 @@ def register_layers(
     root: str,
     layers: tuple[str, ...] = LAYERS,
     schemas: Mapping[tuple[str, str], StructType] | None = None,
+    repoint: bool = True,
 ) -> list[tuple[str, str]]:
     """Make every stored table queryable as ``layer.table`` in the session catalog.
 
     Each of ``layers`` becomes a namespace whose location is the layer folder,
     and each stored table an external Parquet table over its folder. Both are
-    created only if absent, so registering again changes nothing. A table
-    registered earlier over another store is pointed at this one; when its
-    columns differ from the ones in ``schemas`` and the table is external, it
-    is registered afresh (its files stay). Tables not yet stored are skipped. ``schemas`` maps (layer, table) to the schema a job
-    just wrote, which spares reading Parquet footers to infer it. Returns the
+    created only if absent. A table registered earlier over another store is
+    pointed at this one, unless ``repoint`` is false: then it stays as it is. When
+    the stored columns are no longer the registered ones and the table is
+    external, it is registered afresh (its files stay). Tables not yet stored are
+    skipped. ``schemas`` maps (layer, table) to the schema a job just wrote, which
+    spares reading Parquet footers to infer it. Returns the stored and
     registered (layer, table) pairs.
     """
     schemas = schemas or {}
@@ -122,18 +144,17 @@ def register_layers(
                 )
             else:
                 details = _table_details(spark, qualified)
-                if not _same_location(details.get("Location"), location):
-                    wanted = schemas.get((layer, name))
-                    changed = wanted is not None and _columns(
-                        spark.table(qualified).schema
-                    ) != _columns(wanted)
+                here = _same_location(details.get("Location"), location)
+                if here or repoint:
+                    wanted = schemas.get((layer, name)) or spark.read.parquet(location).schema
+                    changed = _columns(spark.table(qualified).schema) != _columns(wanted)
                     if changed and details.get("Type") == "EXTERNAL":
                         # Dropping an external table leaves its files alone.
                         spark.sql(f"DROP TABLE {qualified}")
                         spark.catalog.createTable(
                             f"{layer}.{name}", path=location, source="parquet", schema=wanted
                         )
-                    else:
+                    elif not here:
                         spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
                 spark.sql(f"REFRESH TABLE {qualified}")
             registered.append((layer, name))

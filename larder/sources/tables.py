@@ -58,8 +58,8 @@ def load_recipes(
     at its first inner comma. An empty unquoted field is NULL and ``""`` is an
     empty string. ``multiline`` allows line ends inside quoted fields; it makes
     each file one read task, which suits a recipe list of bounded size. Pass
-    ``schema=None`` to infer column types instead. Malformed lines fail the
-    read rather than turning into NULLs.
+    ``schema=None`` to infer column types instead. Malformed lines, and a header
+    whose names are not those of the schema in its order, fail the read.
     """
     reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
     reader = reader.option("multiLine", multiline).option("mode", "FAILFAST")
@@ -70,7 +70,8 @@ def load_recipes(
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
-        reader = reader.schema(schema)
+        # Otherwise columns would be taken by place, whatever the header says.
+        reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)
 
 

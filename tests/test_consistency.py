@@ -26,12 +26,19 @@ def test_brand_spellings_merged_by_normalization(spark):
 
 
 def test_recipe_coverage(spark):
-    recipe_ing = recipe_ingredients(fixtures.recipes(spark))
+    recipes = fixtures.recipes(spark)
+    recipe_ing = recipe_ingredients(recipes)
     staged = staged_rows(fixtures.products(spark)).selectExpr("CAST(NULL AS BIGINT) AS record_id", "*")
     product_ing = product_ingredients(staged)
-    expected = [(1, 2, 2, 100.0), (2, 3, 1, 33.33), (3, 3, 1, 33.33)]
-    assert _rows(ingredient_coverage_by_recipe(recipe_ing, product_ing)) == expected
-    shuffled = ingredient_coverage_by_recipe(recipe_ing, product_ing, broadcast_limit_bytes=0)
+    expected = [
+        (1, 2, 2, 100.0),
+        (2, 3, 1, 33.33),
+        (3, 3, 1, 33.33),
+        (4, 0, 0, None),
+        (5, 0, 0, None),
+    ]
+    assert _rows(ingredient_coverage_by_recipe(recipes, recipe_ing, product_ing)) == expected
+    shuffled = ingredient_coverage_by_recipe(recipes, recipe_ing, product_ing, broadcast_limit_bytes=0)
     assert _rows(shuffled) == expected
 
 

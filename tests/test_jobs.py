@@ -1,4 +1,7 @@
+import shutil
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from larder.operators.reports import REPORT_NAMES
 from larder.plans import jobs
@@ -36,6 +39,7 @@ def test_full_refresh_twice_gives_the_same_tables(spark, tmp_path):
     assert _table_rows(spark, root) == tables
     reports = layers.read_reports(spark, root, REPORT_NAMES)
     assert reports["unmatched_ingredients"].count() == 4
+    layers.register_layers(spark, root)
     assert spark.table("analytical_layer.logical_products").count() == 6
 
 
@@ -88,7 +92,7 @@ def test_analysis_fails_instead_of_skipping_a_report(spark, tmp_path):
     products_path, recipes_path = fixtures.write_inputs(spark, str(tmp_path / "in"))
     root = str(tmp_path / "store")
     jobs.run_extract(spark, products_path, recipes_path, root)
-    with pytest.raises(Exception):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         jobs.run_analysis(spark, root)
 
 
@@ -96,3 +100,33 @@ def test_unknown_recipe_format_is_refused(spark, tmp_path):
     products_path, recipes_path = fixtures.write_inputs(spark, str(tmp_path / "in"))
     with pytest.raises(ValueError, match="recipe format"):
         jobs.run_extract(spark, products_path, recipes_path, str(tmp_path / "s"), "json")
+
+
+def test_failed_extract_keeps_the_earlier_tables(spark, tmp_path):
+    products_path, recipes_path = fixtures.write_inputs(spark, str(tmp_path / "in"))
+    root = str(tmp_path / "store")
+    jobs.run_extract(spark, products_path, recipes_path, root)
+    # Deliberately malformed: the id is no number.
+    (tmp_path / "bad.csv").write_text("id,name,url,ingredients\nno number,n,u,[]\n")
+    fewer = str(tmp_path / "fewer.parquet")
+    spark.read.parquet(products_path).limit(1).write.parquet(fewer)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        jobs.run_extract(spark, fewer, str(tmp_path / "bad.csv"), root)
+    assert layers.read_table(spark, root, layers.RAW, "products").count() == 16
+    assert layers.read_table(spark, root, layers.RAW, "recipes").count() == 5
+
+
+def test_analysis_reports_tables_replaced_from_outside(spark, tmp_path):
+    products_path, recipes_path = fixtures.write_inputs(spark, str(tmp_path / "in"))
+    later = str(tmp_path / "later.parquet")
+    spark.read.parquet(products_path).where("code in ('001', '010')").write.parquet(later)
+    root, other = str(tmp_path / "store"), str(tmp_path / "other")
+    jobs.run_all_phases(spark, products_path, recipes_path, root)
+    jobs.run_all_phases(spark, later, recipes_path, other)
+    assert jobs.run_analysis(spark, root)["barcode_count"].first()[0] == 13
+    shutil.rmtree(root)
+    shutil.copytree(other, root)
+    found, wanted = jobs.run_analysis(spark, root), jobs.run_analysis(spark, other)
+    assert found["barcode_count"].first()[0] == 3
+    for name in REPORT_NAMES:
+        assert sorted(map(repr, found[name].collect())) == sorted(map(repr, wanted[name].collect()))

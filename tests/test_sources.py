@@ -27,6 +27,7 @@ def test_recipe_csv_round_trip_keeps_text_whole(spark, tmp_path):
     rows = fixtures.RECIPE_ROWS + [
         (6, 'Grandma\'s "best", crème brûlée', "https://example.org/r/6", '["en:milk", "en:egg"]'),
         (7, "two\nlines", "", '["en:oats"]'),
+        (8, "  led and trailed\t", None, "[]"),
     ]
     df = spark.createDataFrame(rows, fixtures.RECIPES_SCHEMA)
     path = str(tmp_path / "recipes_csv")
@@ -35,6 +36,8 @@ def test_recipe_csv_round_trip_keeps_text_whole(spark, tmp_path):
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     with open(next((tmp_path / "recipes_csv").glob("*.csv"))) as handle:
@@ -109,3 +112,22 @@ def test_register_follows_a_store_with_other_columns(spark, tmp_path):
     layers.register_layers(spark, second, (layers.STAGING,), {(layers.STAGING, "recipe_ingredients"): wide.schema})
     assert spark.table("staging_layer.recipe_ingredients").columns == wide.columns
     assert layers.read_table(spark, first, layers.STAGING, "recipe_ingredients").count() == 5
+
+
+def test_recipe_header_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "recipes.csv").write_text("id,url,name,ingredients\n1,u,n,[]\n")
+    with pytest.raises(Exception, match="CSV header does not conform|header"):
+        load_recipes(spark, str(tmp_path / "recipes.csv")).collect()
+
+
+def test_register_picks_up_a_changed_type_and_jobs_leave_other_stores_alone(spark, tmp_path):
+    here, elsewhere = str(tmp_path / "here"), str(tmp_path / "elsewhere")
+    recipes = fixtures.recipes(spark)
+    layers.write_table(recipes, here, layers.RAW, "recipes")
+    layers.register_layers(spark, here)
+    layers.write_table(recipes.selectExpr("CAST(id AS STRING) AS id", "name"), here, layers.RAW, "recipes")
+    layers.register_layers(spark, here)
+    assert spark.table("raw_layer.recipes").dtypes == [("id", "string"), ("name", "string")]
+    layers.write_table(recipes.limit(1), elsewhere, layers.RAW, "recipes")
+    layers.register_layers(spark, elsewhere, repoint=False)
+    assert spark.table("raw_layer.recipes").count() == 5
