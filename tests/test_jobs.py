@@ -118,15 +118,16 @@ def test_failed_extract_keeps_the_earlier_tables(spark, tmp_path):
 
 def test_analysis_reports_tables_replaced_from_outside(spark, tmp_path):
     products_path, recipes_path = fixtures.write_inputs(spark, str(tmp_path / "in"))
-    later = str(tmp_path / "later.parquet")
-    spark.read.parquet(products_path).where("code in ('001', '010')").write.parquet(later)
-    root, other = str(tmp_path / "store"), str(tmp_path / "other")
-    jobs.run_all_phases(spark, products_path, recipes_path, root)
-    jobs.run_all_phases(spark, later, recipes_path, other)
-    assert jobs.run_analysis(spark, root)["barcode_count"].first()[0] == 13
-    shutil.rmtree(root)
-    shutil.copytree(other, root)
-    found, wanted = jobs.run_analysis(spark, root), jobs.run_analysis(spark, other)
-    assert found["barcode_count"].first()[0] == 3
-    for name in REPORT_NAMES:
-        assert sorted(map(repr, found[name].collect())) == sorted(map(repr, wanted[name].collect()))
+    root, changed = str(tmp_path / "store"), str(tmp_path / "changed")
+    jobs.run_extract(spark, products_path, recipes_path, root)
+    jobs.run_transform(spark, root)
+    counted = ("barcode_count", "missing_brand_rate", "quality_error_rate", "empty_name_rate")
+    reports = jobs.run_analysis(spark, root)
+    assert [reports[name].first()[0] for name in counted] == [13, 2, 3, 0]
+    barcodes = layers.read_table(spark, root, layers.STAGING, "barcodes")
+    barcodes.where("barcode IN ('002', '004')").write.parquet(changed)
+    stored = layers.table_path(root, layers.STAGING, "barcodes")
+    shutil.rmtree(stored)
+    shutil.copytree(changed, stored)
+    reports = jobs.run_analysis(spark, root)
+    assert [reports[name].first()[0] for name in counted] == [2, 1, 1, 0]
