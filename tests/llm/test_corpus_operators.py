@@ -234,6 +234,13 @@ def test_pipeline_keeps_one_copy_and_packs_what_is_left(spark, data_dir):
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == kept[3]
 
 
+def test_mixing_keeps_rows_that_share_an_id_or_have_none(spark):
+    rows = [(i, f"{PROSE}{n}", "en", "one", 1) for n, i in enumerate([1, 1, 1, 2, None, None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sorted(map(repr, mixed)) == sorted(map(repr, docs.collect()))
+
+
 @pytest.mark.parametrize(
     "name",
     [
