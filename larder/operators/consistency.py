@@ -22,7 +22,7 @@ from larder.operators.ingredients import (
 
 
 def _keyed(barcodes: DataFrame) -> DataFrame:
-    return barcodes.where(F.col("is_groupable") & F.col("logical_product_key").isNotNull())
+    return barcodes.where(F.col("logical_product_key").isNotNull())
 
 
 def barcode_collisions(barcodes: DataFrame) -> DataFrame:

@@ -164,7 +164,7 @@ def logical_groups(barcodes: DataFrame) -> DataFrame:
     row per task. Reports that never show the id use this directly.
     """
     return (
-        barcodes.where(F.col("is_groupable") & F.col("logical_product_key").isNotNull())
+        barcodes.where(F.col("logical_product_key").isNotNull())
         .groupBy("logical_product_key")
         .agg(
             F.min("brands").alias("canonical_brand"),
@@ -192,9 +192,9 @@ def product_barcode_mapping(barcodes: DataFrame, logical: DataFrame) -> DataFram
     is split across tasks by adaptive skew handling, and a small logical table
     is broadcast at run time on its measured size.
     """
-    keyed = barcodes.where(
-        F.col("is_groupable") & F.col("logical_product_key").isNotNull()
-    ).select("record_id", "barcode", "logical_product_key")
+    keyed = barcodes.where(F.col("logical_product_key").isNotNull()).select(
+        "record_id", "barcode", "logical_product_key"
+    )
     ids = logical.select("logical_product_key", "logical_product_id")
     return keyed.join(ids, "logical_product_key").select(
         "record_id", "barcode", "logical_product_id"

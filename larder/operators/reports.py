@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.expressions import is_blank, rounded_percentage
-from larder.operators.ingredients import ING, unmatched_ingredients
+from larder.operators.ingredients import (
+    ING,
+    match_fanout_by_ingredient,
+    unmatched_ingredients,
+)
 from larder.sources.layers import ANALYTICAL, RAW, STAGING
 
 # Length of the three top lists.
@@ -115,7 +119,7 @@ def nutriscore_variants(barcodes: DataFrame, n: int = TOP_N) -> DataFrame:
     spread over tasks by its scores before the per-key count.
     """
     groups = (
-        barcodes.where(F.col("is_groupable") & F.col("logical_product_key").isNotNull())
+        barcodes.where(F.col("logical_product_key").isNotNull())
         .groupBy("logical_product_key")
         .agg(
             _count_all().alias("barcode_count"),
@@ -250,6 +254,38 @@ def transform_audit(
     return counts.unionByName(groups)
 
 
+def expected_transform_audit(
+    barcodes: DataFrame, recipe_ing: DataFrame, product_ing: DataFrame, logical: DataFrame
+) -> DataFrame:
+    """``transform_audit`` without the two joined tables, whose sizes follow from counts.
+
+    The barcode mapping has a row for each row of a logical product, and the
+    ingredient match has recipe mentions times product mentions for each
+    ingredient, so neither join is run to count its rows.
+    """
+    fanout = match_fanout_by_ingredient(recipe_ing, product_ing)
+
+    def summed(df: DataFrame, column: str) -> DataFrame:
+        return df.agg(F.coalesce(F.sum(column), F.lit(0)).alias("row_count"))
+
+    built = row_counts(
+        {
+            f"{STAGING}.barcodes": barcodes,
+            f"{STAGING}.recipe_ingredients": recipe_ing,
+            f"{STAGING}.product_ingredient_mapping": product_ing,
+            f"{ANALYTICAL}.logical_products": logical,
+        }
+    )
+    joined = {
+        f"{ANALYTICAL}.product_barcode_mapping": summed(logical, "barcode_count"),
+        f"{ANALYTICAL}.ingredient_tag_match": summed(fanout, "match_rows"),
+        "duplicate_groups": duplicate_group_count(logical).toDF("row_count"),
+    }
+    for label, count in joined.items():
+        built = built.unionByName(count.select(F.lit(label).alias("table_name"), "row_count"))
+    return built
+
+
 def report_sizes(reports: Mapping[str, DataFrame]) -> DataFrame:
     """One row per report: ``report_name`` and its ``row_count``."""
     return row_counts(reports, label_column="report_name")

@@ -218,23 +218,13 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transform_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of the six built tables, computed without storing them.
-
-    Counts do not depend on ids, so neither table is numbered here.
-    """
+    """Counts of the six built tables, computed without storing, numbering or joining them."""
     barcodes = _unnumbered(spark, folder)
-    logical = prod.logical_groups(barcodes).withColumn(
-        "logical_product_id", F.lit(None).cast("long")
-    )
-    recipe_ing = ing.recipe_ingredients(_recipes(spark, folder))
-    product_ing = ing.product_ingredients(barcodes)
-    return rep.transform_audit(
+    return rep.expected_transform_audit(
         barcodes,
-        recipe_ing,
-        product_ing,
-        logical,
-        prod.product_barcode_mapping(barcodes, logical),
-        ing.ingredient_matches(recipe_ing, product_ing),
+        ing.recipe_ingredients(_recipes(spark, folder)),
+        ing.product_ingredients(barcodes),
+        prod.logical_groups(barcodes),
     )
 
 

@@ -3,7 +3,9 @@ import shutil
 import pytest
 from pyspark.errors import AnalysisException
 
-from larder.operators.reports import REPORT_NAMES
+from larder.operators.ingredients import product_ingredients, recipe_ingredients
+from larder.operators.products import logical_groups, stage_barcodes
+from larder.operators.reports import REPORT_NAMES, expected_transform_audit
 from larder.plans import jobs
 from larder.sources import layers
 from tests import fixtures
@@ -131,3 +133,12 @@ def test_analysis_reports_tables_replaced_from_outside(spark, tmp_path):
     shutil.copytree(changed, stored)
     reports = jobs.run_analysis(spark, root)
     assert [reports[name].first()[0] for name in counted] == [2, 1, 1, 0]
+
+
+def test_expected_audit_equals_that_of_built_tables(spark):
+    barcodes = stage_barcodes(fixtures.products(spark))
+    recipe_ing = recipe_ingredients(fixtures.recipes(spark))
+    audit = expected_transform_audit(
+        barcodes, recipe_ing, product_ingredients(barcodes), logical_groups(barcodes)
+    )
+    assert list(map(tuple, audit.collect())) == list(TRANSFORM_COUNTS.items())
