@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from larder.llm.columns import quoted
-from larder.llm.pretokens import PreTokens, default_path
+from larder.llm.pretokens import default_path, kept_pretokens
 
 END_ID = 1
 SENTENCE_PENALTY, WORD_PENALTY, SEQUENCE_COST = 4, 16, 24
@@ -83,6 +84,15 @@ def possible_cuts(
     return places.tolist(), penalties.tolist()
 
 
+@lru_cache(maxsize=2)
+def sentence_ends(path: str) -> np.ndarray:
+    """For each token of a vocabulary, whether a sentence may end with it."""
+    tokenizer = kept_pretokens(path).tokenizer
+    tokens = [[i] for i in range(tokenizer.get_vocab_size())]
+    last = [text[-1:] for text in tokenizer.decode_batch(tokens, skip_special_tokens=False)]
+    return np.array([c in (".", "!", "?", "\n") for c in last])
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_path: str | None = None,
@@ -101,10 +111,7 @@ def pack_documents(
     path = tokenizer_path or default_path()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pretokens = PreTokens(path)
-        size = pretokens.tokenizer.get_vocab_size()
-        last = [pretokens.tokenizer.decode([i], skip_special_tokens=False)[-1:] for i in range(size)]
-        ends_sentence = np.array([c in (".", "!", "?", "\n") for c in last])
+        pretokens, ends_sentence = kept_pretokens(path), sentence_ends(path)
         sequence = TaskContext.get().partitionId() << 33
         # Documents not yet cut: id, all ids, and how many of them are packed.
         open_documents: list[tuple[int | None, np.ndarray, int]] = []

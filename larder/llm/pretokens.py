@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
@@ -63,3 +64,9 @@ class PreTokens(dict):
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
         return b"".join(map(self.__getitem__, self.split(text)))
+
+
+@lru_cache(maxsize=2)
+def kept_pretokens(path: str) -> PreTokens:
+    """One for each process and file, so a task finds the ids that earlier tasks worked out."""
+    return PreTokens(path)
