@@ -4,22 +4,37 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from functools import lru_cache
 
-import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 FILE_NAME = "byte_bpe_50k.json"
-_UNITS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The alternatives start with different characters, so the most frequent comes first.
+_UNITS = re.compile(
+    r" ?[^\W\d_]+| ?\d+|'(?:[stmd]|re|ve|ll)| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 )
-# Characters that recent versions of Unicode assigned, which libraries class differently.
+# Numbers other than digits, four separators, and characters that recent versions of
+# Unicode assigned: the pattern above may class them unlike the tokenizer.
+_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c) in ("Nl", "No"))
 _UNSETTLED = re.compile(
-    r"[՘֋֌࢏౜೜₏₝-₟꟎-꟱꭬꭭"
+    rf"[{_NUMBERS}\x1c-\x1f\u1c89\u1c8a\ua7cb-\ua7cd"
+    r"՘֋֌࢏౜೜₏₝-₟꟎-꟱꭬꭭"
     r"\U00010000-\U0001e6ff\U0002b73a-\U0010ffff]"
 )
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte: its own, or the next beyond 255 if it has none."""
+    letters = sorted(ByteLevel.alphabet())
+    beyond = iter(c for c in letters if ord(c) > 255)
+    return {byte: chr(byte) if chr(byte) in letters else next(beyond) for byte in range(256)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 def default_path() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], FILE_NAME)
@@ -35,16 +50,24 @@ class PreTokens(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.most_kept = most_kept
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+        self.model = self.tokenizer.model
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added_ids = {token.content: i for i, token in added.items()}
+        self.added = re.compile(f"({'|'.join(map(re.escape, self.added_ids))})") if added else None
 
     def __missing__(self, unit: str) -> bytes:
         if len(self) >= self.most_kept:
             self.clear()
-        ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
-        packed = self[unit] = b"".join(i.to_bytes(4, "little") for i in ids)
+        packed = self[unit] = b"".join(i.to_bytes(4, "little") for i in self.encode(unit))
         return packed
 
+    def encode(self, unit: str) -> list[int]:
+        """The token ids of one pre-token."""
+        if unit in self.added_ids:
+            return [self.added_ids[unit]]
+        letters = unit.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return [token.id for token in self.model.tokenize(letters)]
+
     def split(self, text: str) -> list[str]:
         """The pre-tokens of a text in order; a special string in it is one of them."""
         if self.added and (parts := self.added.split(text))[1:]:

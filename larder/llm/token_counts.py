@@ -11,37 +11,38 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.columns import quoted
-from larder.llm.pretokens import PreTokens, default_path
+from larder.llm.pretokens import default_path, kept_pretokens
 from larder.sources.scratch import shared_dir
 
 
 def count_units(documents: DataFrame, text_column: str, path: str) -> DataFrame:
     """Every distinct pre-token with its occurrences and its number of tokens."""
 
-    def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pretokens = PreTokens(path)
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pretokens = kept_pretokens(path)
         for batch in batches:
             found = Counter()
-            for text in batch["text"]:
-                found.update(pretokens.split(text))
-            yield pd.DataFrame({"unit": list(found), "uses": list(found.values())})
+            for text in batch.column("text"):
+                found.update(pretokens.split(text.as_py()))
+            columns = [pa.array(found, pa.string()), pa.array(found.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["unit", "uses"])
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pretokens = PreTokens(path, most_kept=1)
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pretokens = kept_pretokens(path)
         for batch in batches:
-            encoded = pretokens.tokenizer.encode_batch(list(batch["unit"]), add_special_tokens=False)
-            yield batch.assign(tokens=[len(e.ids) for e in encoded])
+            counts = [len(pretokens.encode(unit)) for unit in batch.column("unit").to_pylist()]
+            yield batch.append_column("tokens", pa.array(counts, pa.int32()))
 
     texts = documents.select(quoted(text_column).alias("text")).where("text <> ''")
-    units = texts.mapInPandas(occurrences, "unit string, uses long")
+    units = texts.mapInArrow(occurrences, "unit string, uses long")
     counted = units.groupBy("unit").agg(F.sum("uses").alias("uses"))
-    return counted.mapInPandas(tokens, "unit string, uses long, tokens int")
+    return counted.mapInArrow(tokens, "unit string, uses long, tokens int")
 
 
 def count_tokens(
@@ -76,32 +77,42 @@ def count_tokens(
     }
     sent = documents.sparkSession.sparkContext.broadcast(frequent)
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pretokens, known = PreTokens(path), sent.value
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pretokens, known = kept_pretokens(path), sent.value
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            rows, units, uses, bounds = [], [], [], [0]
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                text = text.as_py()
                 content = text.encode()
-                total, others = 0, []
-                for unit, uses in Counter(pretokens.split(text)).items():
-                    if unit in known:
-                        total += uses * known[unit]
-                    else:
-                        others.append((unit, uses))
                 key = xxhash.xxh3_64_intdigest(content) - 2**63
                 # The document's own entry has a name that no pre-token can have.
-                names = [f"\0{key} {doc_id}", *[unit for unit, _ in others]]
-                rows.append((doc_id, key, len(content), total, names, [1, *[n for _, n in others]]))
-            columns = ["doc_id", "key", "n_bytes", "total", "unit", "uses"]
-            table = pd.DataFrame(rows, columns=columns)
-            table["doc_id"] = table["doc_id"].astype("Int64")
-            yield table
+                units.append(f"\0{key} {doc_id}")
+                uses.append(1)
+                total = 0
+                for unit, times in Counter(pretokens.split(text)).items():
+                    if unit in known:
+                        total += times * known[unit]
+                    else:
+                        units.append(unit)
+                        uses.append(times)
+                rows.append((key, len(content), total))
+                bounds.append(len(units))
+            numbers = zip(*rows) if rows else [[], [], []]
+            lists = [pa.array(units, pa.string()), pa.array(uses, pa.int32())]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    *[pa.array(column, pa.int64()) for column in numbers],
+                    *[pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), x) for x in lists],
+                ],
+                names=["doc_id", "key", "n_bytes", "total", "unit", "uses"],
+            )
 
     texts = documents.select(
-        quoted(id_column).cast("string").alias("doc_id"),
+        quoted(id_column).cast("long").alias("doc_id"),
         F.coalesce(quoted(text_column), F.lit("")).alias("text"),
     )
-    own = texts.mapInPandas(
+    own = texts.mapInArrow(
         add_up,
         "doc_id long, key long, n_bytes long, total long, unit array<string>, uses array<int>",
     )
