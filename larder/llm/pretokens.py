@@ -16,12 +16,13 @@ _UNITS = re.compile(
     r" ?[^\W\d_]+| ?\d+|'(?:[stmd]|re|ve|ll)| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 )
 # Numbers other than digits, four separators, and characters that recent versions of
-# Unicode assigned: the pattern above may class them unlike the tokenizer.
-_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c) in ("Nl", "No"))
+# Unicode assigned: the pattern above may class them unlike the tokenizer. All beyond
+# U+FFFF are one range, because each single one would be tried at every place of a text.
+_NUMBERS = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c) in ("Nl", "No"))
 _UNSETTLED = re.compile(
     rf"[{_NUMBERS}\x1c-\x1f\u1c89\u1c8a\ua7cb-\ua7cd"
     r"՘֋֌࢏౜೜₏₝-₟꟎-꟱꭬꭭"
-    r"\U00010000-\U0001e6ff\U0002b73a-\U0010ffff]"
+    r"\U00010000-\U0010ffff]"
 )
 
 
