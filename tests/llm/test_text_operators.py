@@ -168,6 +168,27 @@ def test_quality_verdicts_follow_the_labels(spark, data_dir):
     assert sum(r["kept"] == (r["quality"] == 1) for r in rows) >= 0.98 * len(rows)
 
 
+def test_site_lines_count_as_lost(spark):
+    # Invented page lines.
+    prose = "The baker opened the shop at six and sold the first loaf to a sailor from the north."
+    wrapped = "The old mill by the river was sold to a baker\nwho came from the north in spring and stayed there."
+    lines = [
+        "Home / About us / Log in",
+        "Home > Shop > Shoes.",
+        "Sign in to see your orders.",
+        "We use cookies to improve this site.",
+        "Please enable JavaScript to view the comments.",
+        "© 2019 The Example Company. All rights reserved.",
+        "Opening hours and prices of the shop",
+    ]
+    texts = [prose, wrapped, "„Wir gehen jetzt.“", "これは文です。", "He wrote JavaScript for years.", *lines]
+    table = spark.createDataFrame(list(enumerate([*texts, "\n".join([prose, *lines])])), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in quality_rules.judge_documents(table).collect()}
+    assert [found[i]["lost_share"] for i in range(len(texts))] == [0] * 5 + [1] * len(lines)
+    page = found[len(texts)]
+    assert not page["base_failed"] and not page["kept"]
+
+
 def test_fingerprints_of_edited_texts(spark, tables):
     texts = texts_of(spark, tables)
     ids = sorted(texts)
