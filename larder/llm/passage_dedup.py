@@ -1,10 +1,12 @@
 """Removal of passages that several documents share.
 
-Lines are cut into sentences, each sentence is hashed without regard to case
-and white space, and equal hashes are counted over the whole corpus. The
-earliest occurrence of a sentence stays; where later ones stand side by side
-and make up a passage, the passage is removed. Short repeated lines by
-themselves, such as a licence notice, are left alone.
+Texts get borders that depend on nearby words alone, so a passage has the same
+ones wherever it stands. Each stretch between borders that is just long enough
+to be a passage is hashed without regard to case and white space, and equal
+hashes are counted over the whole corpus. The earliest occurrence stays; later
+ones are removed, overlapping ones together. What is removed thus stood
+together before, and short repeated lines, such as a licence notice, are left
+alone.
 """
 
 from __future__ import annotations
@@ -19,59 +21,86 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from larder.llm.columns import others, quoted
-from larder.llm.text_arrays import blocks, scramble, words
+from larder.llm.text_arrays import blocks, hash_spans, windows, words
 
 SHORT_WORDS = 4
+BORDER_WORDS = 10
 _STOP = np.isin(np.arange(256), list(b".!?"))
-_UPPER = np.isin(np.arange(256), list(range(65, 91)))
 _GAP = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def sentences(content: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
-    """Hash, row, number in the row, span in code points and words of each sentence.
+def borders(hashes: np.ndarray, opens: np.ndarray, text_opens: np.ndarray) -> np.ndarray:
+    """The words that start a unit.
 
-    A sentence starts with a line, after a full stop, or with a capital letter;
-    one under SHORT_WORDS words takes in the next, up to the end of its text.
+    These are the first words of texts and sentences, except sentences right
+    after a short one, and in any BORDER_WORDS words without such a start the one
+    whose hash with the word before is least.
+    """
+    recent = np.zeros(len(opens), bool)
+    for back in range(1, SHORT_WORDS):
+        recent[back:] |= opens[:-back]
+    fixed = text_opens | (opens & ~recent)
+    value = hashes.copy()
+    value[1:] = windows(hashes, 2)
+    value |= np.uint64(1)
+    value[fixed] = 0
+    count = len(value) - BORDER_WORDS + 1
+    if count <= 0:
+        return np.flatnonzero(fixed)
+    least = value[:count].copy()
+    for shift in range(1, BORDER_WORDS):
+        np.minimum(least, value[shift : shift + count], out=least)
+    highest = np.zeros(len(value), np.uint64)
+    for shift in range(BORDER_WORDS):
+        part = highest[shift : shift + count]
+        np.maximum(part, least, out=part)
+    chosen = highest == value
+    # Of one word said over and over, only the first counts.
+    chosen[1:] &= value[1:] != value[:-1]
+    return np.flatnonzero(fixed | chosen)
+
+
+def stretches(content: np.ndarray, rows: np.ndarray, least_words: int) -> dict[str, np.ndarray]:
+    """Hash, row, first word, words and span in code points of each stretch.
+
+    A stretch runs from a border to the first one ``least_words`` words on, or
+    ends at a border and starts at the last one as far before it.
     """
     hashes, starts, bounds = words(content, rows, fold_case=True)
     if not len(starts):
-        return {k: np.zeros(0, np.int64) for k in ("hash", "row", "number", "start", "end", "words")}
+        return {k: np.zeros(0, np.int64) for k in ("hash", "row", "first", "words", "start", "end")}
     points = np.cumsum(~_CONTINUES[content]) - 1
     last_solid = np.maximum.accumulate(np.where(~_GAP[content], np.arange(len(content)), 0))
     ends = last_solid[np.append(starts[1:], len(content)) - 1]
     feeds = np.concatenate([[0], np.cumsum(content == 10)])
-    # A capital letter with a small one after it; capitals outside ASCII have two bytes.
-    padded = np.append(content, [32, 32])
-    letter, second, third = padded[starts], padded[starts + 1], padded[starts + 2]
-    accented = letter == 0xC3
-    capital = _UPPER[letter] & ~_UPPER[second]
-    capital |= accented & (second < 0x9F) & ~_UPPER[third]
-    opens = capital.copy()
-    opens[0] = True
-    opens[1:] |= _STOP[content[ends[:-1]]] | (feeds[starts[1:]] > feeds[starts[:-1]])
     text_opens = np.zeros(len(starts), bool)
     text_opens[bounds[:-1][np.diff(bounds) > 0]] = True
-    first = np.flatnonzero(opens | text_opens)
-    # A short sentence opens a unit that also holds the one after it.
-    short = np.diff(np.append(first, len(starts))) < SHORT_WORDS
-    joins = np.zeros(len(first), bool)
-    joins[1:] = short[:-1]
-    first = first[~joins | text_opens[first]]
-    count = np.diff(np.append(first, len(starts)))
-    place = np.arange(len(starts)) - np.repeat(first, count)
-    powers = np.multiply.accumulate(np.full(int(count.max()), _FACTOR, np.uint64))
+    opens = text_opens.copy()
+    opens[1:] |= _STOP[content[ends[:-1]]] | (feeds[starts[1:]] > feeds[starts[:-1]])
+
+    cuts = np.append(borders(hashes, opens, text_opens), len(starts))
+    onward = np.searchsorted(cuts, cuts + least_words)
+    back = np.searchsorted(cuts, cuts - least_words, "right") - 1
+    at = np.arange(len(cuts))
+    pairs = np.concatenate(
+        [
+            (at * len(cuts) + onward)[onward < len(cuts)],
+            (back * len(cuts) + at)[back >= 0],
+        ]
+    )
+    first, last = (cuts[k] for k in np.divmod(np.unique(pairs), len(cuts)))
     row = np.searchsorted(bounds, first, "right") - 1
+    inside = last <= bounds[row + 1]
+    first, last, row = first[inside], last[inside], row[inside]
     from_point = points[np.minimum(rows[:-1], len(content) - 1)][row]
-    first_of_row = np.searchsorted(row, row)
     return {
-        "hash": scramble(np.add.reduceat(hashes * powers[place], first)).view(np.int64),
+        "hash": hash_spans(hashes, first, last).view(np.int64),
         "row": row,
-        "number": np.arange(len(first)) - first_of_row,
+        "first": first - bounds[row],
+        "words": last - first,
         "start": points[starts[first]] - from_point,
-        "end": points[ends[first + count - 1]] + 1 - from_point,
-        "words": count,
+        "end": points[ends[last - 1]] + 1 - from_point,
     }
 
 
@@ -86,23 +115,24 @@ def repeated_passages(
     One row for each passage: ``doc_id``, ``start`` and ``end`` in code points
     (end exclusive), ``n_words``, and ``kept_doc_id``, a document that keeps an
     earlier occurrence. Documents rank by id, then by place in the text. A
-    passage is a run of sentences that all occurred earlier, with
-    ``least_words`` words or more together. Rows without an id or text have no
+    passage is made of overlapping or touching stretches of ``least_words`` words
+    or more, each of which stood together earlier. Up to BORDER_WORDS words at
+    either end of a repeated passage may stay. Rows without an id or text have no
     passages; rows that repeat an id count as one document.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, content, rows in blocks(batch.column("text")):
-                found = sentences(content, rows)
+                found = stretches(content, rows, least_words)
                 ids = batch.column("doc_id").slice(first, len(rows) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(found["hash"], pa.int64()),
                         ids.take(pa.array(found["row"], pa.int64())),
-                        *[pa.array(found[k], pa.int32()) for k in ("number", "start", "end", "words")],
+                        *[pa.array(found[k], pa.int32()) for k in ("first", "words", "start", "end")],
                     ],
-                    names=["hash", "doc_id", "number", "start", "end", "words"],
+                    names=["hash", "doc_id", "first", "words", "start", "end"],
                 )
 
     units = (
@@ -111,32 +141,35 @@ def repeated_passages(
         )
         .dropna()
         .mapInArrow(
-            cut, "hash long, doc_id long, number int, start int, `end` int, words int"
+            cut, "hash long, doc_id long, first int, words int, start int, `end` int"
         )
     )
-    place = F.struct("doc_id", "number")
-    # A sentence of half the corpus reaches the shuffle as one row for each task.
+    place = F.struct("doc_id", "first")
+    # A stretch of half the corpus reaches the shuffle as one row for each task.
     shared = (
         units.groupBy("hash", "words")
         .agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
         .where("kept < latest")
         .drop("latest")
     )
-    order = Window.partitionBy("doc_id").orderBy("number")
+    # Within one text, an earlier occurrence must be over before the later one starts.
+    kept_id, kept_end = F.col("kept.doc_id"), F.col("kept.first") + F.col("words")
+    earlier = (kept_id < F.col("doc_id")) | ((kept_id == F.col("doc_id")) & (kept_end <= F.col("first")))
+    order = Window.partitionBy("doc_id").orderBy("first", "last")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         units.join(shared, ["hash", "words"])
-        .where(F.col("kept") < place)
-        .select("doc_id", "number", "start", "end", "words", F.col("kept.doc_id").alias("kept_id"))
-        .dropDuplicates(["doc_id", "number"])
-        .withColumn("run", F.col("number") - F.row_number().over(order))
+        .where(earlier)
+        .select("doc_id", "first", (F.col("first") + F.col("words")).alias("last"), "start", "end", kept_id.alias("kept_id"))
+        .withColumn("apart", F.coalesce(F.col("first") > F.max("last").over(before), F.lit(True)))
+        .withColumn("run", F.sum(F.col("apart").cast("int")).over(order))
         .groupBy("doc_id", "run")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sum("words").alias("n_words"),
+            (F.max("last") - F.min("first")).cast("long").alias("n_words"),
             F.min("kept_id").alias("kept_doc_id"),
         )
-        .where(F.col("n_words") >= least_words)
         .drop("run")
     )
 

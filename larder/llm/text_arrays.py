@@ -120,6 +120,14 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return scramble(joined)
 
 
+def hash_spans(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash for the words from each ``first`` up to its ``last``, which is left out."""
+    powers, back = _powers_up_to(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[: len(hashes)], out=total[1:])
+    return scramble((total[last] - total[first]) * back[first])
+
+
 def sums_by_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between neighbouring ``bounds``."""
     total = np.zeros(len(values) + 1, np.int64)

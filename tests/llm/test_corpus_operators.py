@@ -222,6 +222,22 @@ def test_shared_passages_are_cut_from_all_but_the_first(spark):
     assert left == {**dict(rows), 2: rows[1][1].replace(cut, "")}
 
 
+def test_passages_must_have_stood_together(spark):
+    told = [f"Sentence {i} tells of quite other things than number {i + 50} does." for i in range(12)]
+    inner = " ".join(f"part{i}" for i in range(50))
+    rows = [
+        (1, " ".join(told[::2])),
+        (2, " ".join(told[1::2])),
+        (3, " ".join(told)),
+        (4, f"one long line that goes on {inner} and ends like this"),
+        (5, f"a different start of many more words {inner} with another end"),
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    (found,) = passage_dedup.repeated_passages(table).collect()
+    assert (found["doc_id"], found["kept_doc_id"]) == (5, 4)
+    assert found["n_words"] >= 30 and rows[4][1][found["start"] : found["end"]] in inner
+
+
 def test_pipeline_keeps_one_copy_and_packs_what_is_left(spark, data_dir):
     docs, kept = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
