@@ -250,6 +250,19 @@ def test_pipeline_keeps_one_copy_and_packs_what_is_left(spark, data_dir):
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == kept[3]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    other = "seven ships left the harbour at dawn and none of them was seen again"
+    third = "no bird sang in the wood that winter because the snow lay so deep"
+    rows = [(5, PROSE), (5, PROSE), (9, PROSE), (9, other), (None, third), (None, third)]
+    docs = spark.createDataFrame(
+        [(i, text, "en", "one", 1) for i, text in rows],
+        "doc_id long, text string, lang string, source string, n_chars long",
+    )
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {(5, PROSE), (9, other), (None, third)}
+    assert len(kept) == 3
+
+
 def test_mixing_keeps_rows_that_share_an_id_or_have_none(spark):
     rows = [(i, f"{PROSE}{n}", "en", "one", 1) for n, i in enumerate([1, 1, 1, 2, None, None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
