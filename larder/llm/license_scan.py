@@ -85,19 +85,27 @@ FORMS = [
 
 _APART = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_APART}]+"
-_GATE = f"(?i)licen[cs]e|(?<![^{_APART}])cc(?![^{_APART}])"
+# Every form and notice has one of these words, and every match its rule's keyword.
+_CUE = f"(?i)licen[cs]e|(?<![^{_APART}])(?:under|subject|cc)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def signature_rules() -> list[tuple[str, str, str, float, bool]]:
     """Label, keyword, pattern, score and whether it is an exact notice, in order."""
-    rules = [(label, text.split()[-2], text, 1.0, True) for label, text in NOTICES.items()]
+    keywords = {label: keyword for label, keyword, _ in reversed(NAMES)}
+    rules = [(label, keywords[label], text, 1.0, True) for label, text in NOTICES.items()]
     for form, score in FORMS:
         for label, keyword, name in NAMES:
             rules.append((label, keyword, form.format(f"(?:{name})"), score, False))
     return rules
 
 
+def _may_match(text: Column) -> Column:
+    """False only for texts that no rule matches; far cheaper than the rules."""
+    keywords = "|".join(sorted({rule[1] for rule in signature_rules()}))
+    return text.rlike(_CUE) & text.rlike(f"(?i)(?<![^{_APART}])(?:{keywords})")
+
+
 def _rule_table() -> Column:
     return F.array(
         *[
@@ -173,7 +181,7 @@ def scan_licenses(
         *kept,
         F.struct(
             F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
-            F.when(text.rlike(_GATE), line).alias("line"),
+            F.when(_may_match(text), line).alias("line"),
         ).alias(result_column),
     )
     here = quoted(result_column)

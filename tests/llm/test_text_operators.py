@@ -81,6 +81,18 @@ def test_longer_license_mentions_hide_those_inside(spark):
     assert (found[0]["start"], found[0]["end"]) == (2, 11)
 
 
+def test_names_are_found_without_the_word_licence(spark):
+    texts = {
+        "Released under GPL v2": "gpl-2",
+        "available under Apache 2.0": "apache-2",
+        "subject to the terms of the MPL 2": "mpl-2",
+        "published under CC0 1.0": "cc0-1",
+    }
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = license_scan.scan_licenses(table).collect()
+    assert {r["text"]: r["licenses"]["detections"][0]["label"] for r in found} == texts
+
+
 def exact_spans(text):
     """The four formats by their plain patterns."""
 
