@@ -22,6 +22,10 @@ from larder.llm.columns import others, quoted
 
 UNKNOWN = "und"
 PIECE_CHARS = 2000
+# Too short a text is stored as it is, whatever the dictionary. Between runs of digits,
+# which no dictionary has, it is always compressed, and its matches show in the size.
+SHORT_CHARS = 64
+_CARRIER = "0" * 200, "1" * 200
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _LETTER = regex.compile(r"\p{L}")
 LABEL_TYPE = "language string, score double, accepted boolean"
@@ -107,6 +111,8 @@ class CompressionClassifier:
         if not text or not self.languages or not _LETTER.search(text):
             return UNKNOWN, 0.0
         plain = _plain(text)
+        if len(plain) <= SHORT_CHARS:
+            plain = plain.join(_CARRIER)
         # Pieces keep a long text from becoming its own dictionary.
         pieces = [
             plain[i : i + PIECE_CHARS].encode() for i in range(0, len(plain), PIECE_CHARS)

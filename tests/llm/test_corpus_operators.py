@@ -191,6 +191,18 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_short_texts_have_a_language_and_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    short = docs.where("length(text) <= 40 AND text rlike '[A-Za-z]'")
+    learned = language_id.learn_dictionaries(docs.where("length(text) > 40"))
+    rows = language_id.identify_languages(short, learned).collect()
+    assert len(rows) > 50
+    assert sum(r["identified"]["language"] == r["lang"] for r in rows) >= 0.9 * len(rows)
+    long = docs.where("length(text) > 40").limit(500)
+    kept = corpus_pipeline.keep_known_languages(spark, long.union(short), "")
+    assert kept.where("length(text) <= 40").count() == len(rows)
+
+
 def test_texts_without_letters_or_labels_have_no_language(spark):
     rows = [(None, None), ("", "en"), ("12 !", "en"), (PROSE, None), (PROSE, "en")]
     table = spark.createDataFrame(rows, "text string, lang string")
