@@ -16,6 +16,7 @@ from larder.llm import (
     quality_rules,
     spot_signatures,
     token_counts,
+    toxicity,
 )
 
 
@@ -115,3 +116,20 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their word 5-grams."""
     return ngram_join.near_duplicate_groups(_documents(spark, folder))
+
+
+def score_toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every text is, learned without every fifth document by id hash."""
+    documents = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity.learn_toxicity(documents, labels.where(~held_out))
+    found = toxicity.score_toxicity(documents.select("doc_id", "text"), model)
+    score = F.col("toxicity.score")
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        (score >= 0.5).cast("int").alias("predicted"),
+        F.col("toxicity.passages").alias("passages"),
+    )

@@ -36,6 +36,8 @@ GAPS = b" \t\n\v\f\r"
 _IS_GAP = np.isin(np.arange(256), list(GAPS))
 _EXACT, _FOLDED = _byte_values(GAPS, False), _byte_values(GAPS, True)
 LINE_VALUES = _byte_values(b"\n", False)
+# Folded letters, digits and bytes beyond ASCII; punctuation does not count.
+LETTER_VALUES = _byte_values(bytes(c for c in range(128) if not chr(c).isalnum()), True)
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
