@@ -44,7 +44,7 @@ def words_of(documents: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def _trie(strings: DataFrame) -> DataFrame:
-    """``node``, its ``depth``, and ``edges``: each next letter with the letters after it.
+    """``node``, its ``depth``, its next ``letters``, and ``edges``: each with the letters after it.
 
     A node is the text that leads to it. Only nodes that a search may reach are
     kept, from just above the middle of each string down.
@@ -56,35 +56,47 @@ def _trie(strings: DataFrame) -> DataFrame:
     )
     after = nodes.groupBy("node").agg(F.array_join(F.collect_set("letter"), "").alias("after"))
     depth = F.length("node") - 1
-    return after.groupBy(
+    edges = after.groupBy(
         F.substring("node", F.lit(1), depth).alias("node"), depth.alias("depth")
     ).agg(F.collect_list(F.struct(F.substring("node", -1, 1).alias("letter"), "after")).alias("edges"))
+    return edges.withColumn("letters", F.array_join("edges.letter", ""))
 
 
 def _next_states(states: DataFrame, nodes: DataFrame) -> DataFrame:
     """Follow every state along each edge that it can take."""
+    next_, later, inside = F.col("next"), F.col("later"), F.col("next") != _END
 
-    def own(place: int):
-        return F.substring("string", F.col("read") + place, F.lit(1))
-
-    def to(read: int, edited: bool):
-        return F.struct((F.col("read") + read).alias("read"), F.lit(edited).alias("edited"))
-
-    letter, after = F.col("edge.letter"), F.col("edge.after")
-    inside, other = F.col("next") != _END, letter != F.col("next")
-    fresh, grows = ~F.col("edited"), letter != _END
-    moves = F.array(
-        F.when(~other & (F.col("edited") | inside), F.struct((F.col("read") + 1).alias("read"), "edited")),
-        F.when(fresh & other & grows & inside & F.contains(after, F.col("later")), to(1, True)),
-        F.when(fresh & other & grows & F.contains(after, F.col("next")), to(0, True)),
-        # Of equal neighbouring letters only the last is left out; the result is the same.
-        F.when(fresh & inside & (F.col("later") != F.col("next")) & (letter == F.col("later")), to(2, True)),
+    def to(read: int, letter, edited: bool):
+        return F.struct(
+            (F.col("read") + read).alias("read"), letter.alias("letter"), F.lit(edited).alias("edited")
+        )
+
+    def other_letters(follower):
+        """Edges to letters that the word doesn't have here, if it can go on from there."""
+        return F.filter(
+            "edges",
+            lambda e: (e["letter"] != next_) & (e["letter"] != _END) & F.contains(e["after"], follower),
+        )
+
+    none = F.array().cast("array<struct<read:int, letter:string, edited:boolean>>")
+    # Of equal neighbouring letters only the last is left out; the result is the same.
+    left_out = inside & (later != next_) & F.contains(F.col("letters"), later)
+    moves = F.when(
+        F.col("edited"), F.when(F.contains(F.col("letters"), next_), F.array(to(1, next_, True)))
+    ).otherwise(
+        F.concat(
+            F.when(inside, F.array(to(1, next_, False))).otherwise(none),
+            F.when(left_out, F.array(to(2, later, True))).otherwise(none),
+            F.when(inside, F.transform(other_letters(later), lambda e: to(1, e["letter"], True))).otherwise(none),
+            F.transform(other_letters(next_), lambda e: to(0, e["letter"], True)),
+        )
     )
+    ahead = [F.substring("string", F.col("read") + i, F.lit(1)).alias(n) for i, n in ((1, "next"), (2, "later"))]
     return (
-        states.join(nodes, "node")
-        .select("string", "read", "node", "edited", own(1).alias("next"), own(2).alias("later"), F.explode("edges").alias("edge"))
-        .select("string", F.concat("node", letter).alias("node"), F.explode(F.array_compact(moves)).alias("move"))
-        .select("string", "node", "move.read", "move.edited")
+        states.select("*", *ahead)
+        .join(nodes, "node")
+        .select("string", "node", F.explode(moves).alias("move"))
+        .select("string", F.concat("node", "move.letter").alias("node"), "move.read", "move.edited")
     )
 
 
@@ -111,7 +123,7 @@ def _neighbours_by_trie(words: DataFrame, space: Workspace) -> DataFrame:
     for depth in range(least or 0, (most or -1) + 1):
         begun = starts.where(F.col("read") == depth)
         states = begun if states is None else states.unionByName(begun)
-        states = space.keep(_next_states(states, trie.where(F.col("depth") == depth).select("node", "edges")))
+        states = space.keep(_next_states(states, trie.where(F.col("depth") == depth).drop("depth")))
         found.append(states.where(F.col("read") == F.length("string")))
         states = states.where(F.col("read") < F.length("string"))
     if not found:
