@@ -7,6 +7,8 @@ trimming and lower-casing, with no escaping of the separator.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, ArrayType, DataType
@@ -41,6 +43,10 @@ LOGICAL_PRODUCT_COLUMNS = (
     "barcode_count",
 )
 
+# Short columns that staged rows are numbered by, before the hash of their content.
+SORT_COLUMNS = ("barcode", "normalized_product_name", "brands", "nutriscore")
+_CONTENT = "__larder_content"
+
 # The name entry whose text is a record's main name.
 MAIN_LANGUAGE = "main"
 
@@ -48,9 +54,13 @@ MAIN_LANGUAGE = "main"
 KEY_SEPARATOR = "_"
 
 
-def staged_rows(products: DataFrame, lang: str = MAIN_LANGUAGE) -> DataFrame:
+def staged_rows(
+    products: DataFrame, lang: str = MAIN_LANGUAGE, carried: Sequence[str] = ()
+) -> DataFrame:
     """Stage products without numbering them: every column but ``record_id``.
 
+    Columns of ``products`` named in ``carried`` are added at the end, unchanged.
+
     One row per record and ``product_name`` entry whose ``lang`` equals
     ``lang`` exactly. A record without such an entry gives no row and one with
     two gives two. Records with a NULL ``code`` or NULL name list are dropped;
@@ -70,6 +80,7 @@ def staged_rows(products: DataFrame, lang: str = MAIN_LANGUAGE) -> DataFrame:
             "nutriments",
             "nutriscore_score",
             "product_name",
+            *carried,
             F.explode("product_name").alias("main_name"),
         )
         .where(F.col("main_name").getField("lang") == F.lit(lang))
@@ -97,6 +108,7 @@ def staged_rows(products: DataFrame, lang: str = MAIN_LANGUAGE) -> DataFrame:
         "product_name",
         groupable.alias("is_groupable"),
         key.alias("logical_product_key"),
+        *carried,
     )
 
 
@@ -131,26 +143,26 @@ def record_order(staged: DataFrame) -> list:
         )
         if _hashable(staged.schema[c].dataType)
     ]
-    return [
-        F.col("barcode").asc_nulls_last(),
-        F.col("normalized_product_name").asc_nulls_last(),
-        F.col("brands").asc_nulls_last(),
-        F.col("nutriscore").asc_nulls_last(),
-        F.xxhash64(*content).asc(),
-    ]
+    return [*[F.col(c).asc_nulls_last() for c in SORT_COLUMNS], F.xxhash64(*content)]
 
 
 def stage_barcodes(
-    products: DataFrame, lang: str = MAIN_LANGUAGE, scratch_path: str | None = None
+    products: DataFrame,
+    lang: str = MAIN_LANGUAGE,
+    scratch_path: str | None = None,
+    columns: Sequence[str] = BARCODE_COLUMNS,
 ) -> DataFrame:
     """The staged barcode table: ``staged_rows`` numbered 1..N by ``record_order``.
 
-    Numbering needs one range shuffle of the staged rows; see ``dense_ids``.
+    Numbering needs one range shuffle of the staged rows; see ``dense_ids``. With
+    fewer ``columns``, only those and the short sort columns are shuffled and kept;
+    the ids stay the same.
     """
     staged = staged_rows(products, lang)
-    return dense_ids(staged, record_order(staged), "record_id", scratch_path).select(
-        *BARCODE_COLUMNS
-    )
+    *short, content = record_order(staged)
+    kept = [c for c in staged.columns if c in columns or c in SORT_COLUMNS]
+    rows = staged.select(*kept, content.alias(_CONTENT))
+    return dense_ids(rows, [*short, F.col(_CONTENT).asc()], "record_id", scratch_path).select(*columns)
 
 
 def logical_groups(barcodes: DataFrame) -> DataFrame:

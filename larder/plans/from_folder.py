@@ -14,15 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators import catalogs as cat
 from larder.operators import consistency as con
 from larder.operators import ingredients as ing
 from larder.operators import products as prod
 from larder.operators import reports as rep
+from larder.operators import similarity as sim
 from larder.plans import jobs
 from larder.sources import layers
 from larder.sources.scratch import new_scratch_path
 from larder.sources.tables import load_products as read_products
 from larder.sources.tables import load_recipes_parquet
+from larder.streaming import catalog_updates as upd
 
 PRODUCTS_FILE = "products.parquet"
 PRODUCTS_NEXT_FILE = "products_next.parquet"
@@ -47,6 +50,12 @@ def _unnumbered(spark: SparkSession, folder: str) -> DataFrame:
     return staged.select(F.lit(None).cast("long").alias("record_id"), *staged.columns)
 
 
+def _numbered_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ingredients with record ids, which only the columns in use are numbered for."""
+    columns = ("record_id", "barcode", "ingredients_original_tags")
+    return ing.product_ingredients(prod.stage_barcodes(_products(spark, folder), columns=columns))
+
+
 def _store(spark: SparkSession, label: str) -> str:
     return new_scratch_path(spark, f"store-{label}")
 
@@ -108,7 +117,8 @@ def logical_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_barcode_mapping(spark: SparkSession, folder: str) -> DataFrame:
-    barcodes = prod.stage_barcodes(_products(spark, folder))
+    columns = ("record_id", "barcode", "brands", "normalized_product_name", "logical_product_key")
+    barcodes = prod.stage_barcodes(_products(spark, folder), columns=columns)
     return prod.product_barcode_mapping(barcodes, prod.logical_products(barcodes))
 
 
@@ -117,13 +127,12 @@ def recipe_ingredients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_ingredients(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.product_ingredients(prod.stage_barcodes(_products(spark, folder)))
+    return _numbered_ingredients(spark, folder)
 
 
 def ingredient_matches(spark: SparkSession, folder: str) -> DataFrame:
     recipe_ing = ing.recipe_ingredients(_recipes(spark, folder))
-    product_ing = ing.product_ingredients(prod.stage_barcodes(_products(spark, folder)))
-    return ing.ingredient_matches(recipe_ing, product_ing)
+    return ing.ingredient_matches(recipe_ing, _numbered_ingredients(spark, folder))
 
 
 def match_fanout_by_ingredient(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,6 +219,57 @@ def logical_product_changes(spark: SparkSession, folder: str) -> DataFrame:
     return con.logical_product_changes(_unnumbered(spark, folder), later)
 
 
+# Finding and merging products
+
+
+def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sim.similar_products(_unnumbered(spark, folder))
+
+
+def product_families(spark: SparkSession, folder: str) -> DataFrame:
+    return sim.product_families(prod.logical_groups(_unnumbered(spark, folder)))
+
+
+def suggest_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    recipe_ing = ing.recipe_ingredients(_recipes(spark, folder))
+    return sim.suggest_ingredients(recipe_ing, ing.product_ingredients(_unnumbered(spark, folder)))
+
+
+# Catalogues for other teams
+
+
+def country_catalogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one catalogue per country and size each from its stored rows."""
+    root = _store(spark, "country-catalogs")
+    cat.store_country_catalogs(spark.read.parquet(_file(folder, PRODUCTS_FILE)), root)
+    return cat.country_sizes(cat.read_country_catalogs(spark, root))
+
+
+def quarantine_products(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.store_quarantine(_products(spark, folder), _store(spark, "quarantine"))
+
+
+def product_nutrition(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.product_nutrition(_unnumbered(spark, folder))
+
+
+def shopping_list(spark: SparkSession, folder: str) -> DataFrame:
+    recipe_ing = ing.recipe_ingredients(_recipes(spark, folder))
+    return cat.shopping_list(recipe_ing, _unnumbered(spark, folder))
+
+
+def apply_catalog_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue of ``products.parquet`` after all of ``products_next.parquet`` streamed in."""
+    root = _store(spark, "catalog-updates")
+    updates = _file(folder, PRODUCTS_NEXT_FILE)
+    upd.store_catalog(spark.read.parquet(_file(folder, PRODUCTS_FILE)), root)
+    # A stream reads folders or patterns; in braces, a single file's name is a pattern too.
+    pattern = _file(folder, f"{{{PRODUCTS_NEXT_FILE}}}")
+    stream = spark.readStream.schema(spark.read.parquet(updates).schema).parquet(pattern)
+    upd.take_updates(stream, root, f"{root}/updates-taken")
+    return upd.current_catalog(spark, root)
+
+
 # Audits and jobs
 
 

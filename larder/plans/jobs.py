@@ -2,11 +2,11 @@
 
 ``run_extract`` loads the raw inputs, ``run_transform`` builds the staging and
 analytical tables from the raw layer, and ``run_analysis`` computes the nine
-reports. Each job writes whole tables in overwrite mode and returns its audit
-as a DataFrame read back from the stored tables. Exceptions propagate: a
-failed step fails the job, and a stopped job is recovered by running it again,
-because every table is rebuilt from the layer below it and no step reads the
-table it replaces.
+reports. Each job writes whole tables, takes them into use together once all
+are written, and returns its audit as a DataFrame read back from the stored
+tables. Exceptions propagate: a failed step fails the job and leaves the earlier
+tables in use, and a stopped job is recovered by running it again, because every
+table is rebuilt from the layer below it.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ from larder.sources.layers import (
     read_table,
     register_layers,
     replace_tables,
-    write_table,
+    take_into_use,
+    write_version,
 )
 from larder.sources.scratch import new_scratch_path, remove_scratch
 from larder.sources.tables import load_products, load_recipes, load_recipes_parquet
@@ -122,18 +123,20 @@ def run_transform(
 
     Barcodes are staged and stored first; every later table reads the stored
     copy, so record ids are computed once and every table agrees on them.
-    Each table replaces earlier contents, and tables that the session catalog
-    lacks are registered. ``on_table_written`` is told
-    about each stored table, for progress reporting. Returns the transform
+    The tables replace earlier contents together, once all are written, and tables
+    that the session catalog lacks are registered. ``on_table_written`` is told
+    about each written table, for progress reporting. Returns the transform
     audit.
     """
     raw_products = read_table(spark, root, RAW, "products")
     raw_recipes = read_table(spark, root, RAW, "recipes")
 
+    versions = []
+
     def store(df: DataFrame, layer: str, name: str) -> DataFrame:
-        write_table(df, root, layer, name)
+        versions.append(write_version(df, root, layer, name))
         on_table_written(layer, name)
-        return read_table(spark, root, layer, name, schema=df.schema)
+        return spark.read.schema(df.schema).parquet(versions[-1])
 
     ids_scratch = new_scratch_path(spark, "transform-ids")
     try:
@@ -155,6 +158,7 @@ def run_transform(
         matches = store(
             ingredient_matches(recipe_ing, product_ing), ANALYTICAL, "ingredient_tag_match"
         )
+        take_into_use(spark, versions)
     finally:
         remove_scratch(spark, ids_scratch)
     written = {

@@ -1,21 +1,19 @@
-"""The layered table store: Parquet folders ``root/layer/table``.
+"""The layered table store: Parquet tables under ``root/layer/table``.
 
-A run replaces whole tables, never appends or merges, so a job that stopped
-part way is recovered by running it again. No step reads and overwrites the
-same table, because Spark's overwrite deletes the old files before the new
-ones are complete; ``replace_tables`` first makes sure that the new ones can be.
+A run replaces whole tables, never appends or merges, so a job that stopped part way
+is recovered by running it again. A table folder has room for two versions. A new one
+is written beside the one in use and comes into use through an empty marker file, so
+whatever fails before or during the switch leaves the old version in place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.sources.scratch import new_scratch_path, remove_scratch
-
 RAW = "raw_layer"
 STAGING = "staging_layer"
 ANALYTICAL = "analytical_layer"
@@ -30,32 +28,80 @@ LAYER_TABLES = {
 
 REPORTS_FOLDER = "reports"
 
+# The two versions of a table, and the marker whose highest number tells the one in use.
+VERSION_FOLDERS = ("first", "second")
+IN_USE = "_in_use_"
+
 
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def write_table(df: DataFrame, root: str, layer: str, name: str) -> None:
-    """Store ``df`` as table ``name`` of ``layer``, replacing earlier contents."""
-    df.write.mode("overwrite").parquet(table_path(root, layer, name))
+def _file_system(spark: SparkSession, location: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def replace_tables(
-    spark: SparkSession, tables: Mapping[tuple[str, str], DataFrame], root: str
+def _version_in_use(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """Number and folder of the version in use; 0 and None if there is none."""
+    fs, pattern = _file_system(spark, f"{table}/*/{IN_USE}*")
+    found = [status.getPath() for status in fs.globStatus(pattern) or ()]
+    numbered = [(int(path.getName().removeprefix(IN_USE)), path.getParent().getName()) for path in found]
+    number, folder = max(numbered, default=(0, None))
+    return number, folder and f"{table}/{folder}"
+
+
+def current_path(spark: SparkSession, root: str, layer: str, name: str) -> str:
+    """The folder that holds the table's files: its version in use.
+
+    Parquet files that something else put into the table folder itself count as the
+    table if there is no version.
+    """
+    table = table_path(root, layer, name)
+    return _version_in_use(spark, table)[1] or table
+
+
+def write_version(
+    df: DataFrame, root: str, layer: str, name: str, partition_by: Sequence[str] = ()
+) -> str:
+    """Write the table's next version without taking it into use; return its folder."""
+    table = table_path(root, layer, name)
+    _, used = _version_in_use(df.sparkSession, table)
+    first, second = (f"{table}/{folder}" for folder in VERSION_FOLDERS)
+    path = second if used == first else first
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return path
+
+
+def take_into_use(spark: SparkSession, versions: Iterable[str]) -> None:
+    """Switch tables to versions that ``write_version`` wrote.
+
+    Each switch is the creation of one empty file. Pass versions that belong together
+    in one call, so that all of them are complete before the first switch.
+    """
+    for version in versions:
+        number, _ = _version_in_use(spark, version.rpartition("/")[0])
+        fs, marker = _file_system(spark, f"{version}/{IN_USE}{number + 1}")
+        fs.create(marker).close()
+
+
+def write_table(
+    df: DataFrame, root: str, layer: str, name: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Store several (layer, table) results, but none unless all can be computed.
+    """Store ``df`` as table ``name`` of ``layer``, replacing earlier contents.
 
-    Each result is first written to a scratch folder. An input that fails on the
-    way leaves every stored table as it was.
+    ``df`` may read the table that it replaces.
     """
-    scratch = new_scratch_path(spark, "replace")
-    try:
-        for (layer, name), df in tables.items():
-            write_table(df, scratch, layer, name)
-        for (layer, name), df in tables.items():
-            write_table(read_table(spark, scratch, layer, name, df.schema), root, layer, name)
-    finally:
-        remove_scratch(spark, scratch)
+    take_into_use(df.sparkSession, [write_version(df, root, layer, name, partition_by)])
+
+
+def replace_tables(
+    spark: SparkSession, tables: Mapping[tuple[str, str], DataFrame], root: str
+) -> None:
+    """Store several (layer, table) results, but none unless all could be written."""
+    take_into_use(
+        spark, [write_version(df, root, layer, name) for (layer, name), df in tables.items()]
+    )
 
 
 def read_table(
@@ -67,7 +113,7 @@ def read_table(
     which spares the job Spark otherwise runs to read Parquet footers.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(root, layer, name))
+    return reader.parquet(current_path(spark, root, layer, name))
 
 
 def _quote(identifier: str) -> str:
@@ -79,9 +125,8 @@ def _literal(text: str) -> str:
 
 
 def _is_stored(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    fs, path = _file_system(spark, location)
+    return fs.exists(path)
 
 
 def _table_details(spark: SparkSession, qualified: str) -> dict[str, str]:
@@ -99,6 +144,10 @@ def _same_location(registered: str | None, wanted: str) -> bool:
     return _plain(registered) == _plain(wanted)
 
 
+def _inside(registered: str | None, table: str) -> bool:
+    return registered is not None and (_plain(registered) + "/").startswith(_plain(table) + "/")
+
+
 def _plain(path: str) -> str:
     path = path.removeprefix("file://").removeprefix("file:")
     return "/" + path.strip("/")
@@ -115,8 +164,9 @@ def register_layers(
 
     Each of ``layers`` becomes a namespace whose location is the layer folder,
     and each stored table an external Parquet table over its folder. Both are
-    created only if absent. A table registered earlier over another store is
-    pointed at this one, unless ``repoint`` is false: then it stays as it is. When
+    created only if absent. A registered table follows its store's version in use. One
+    registered over another store is pointed at this one, unless ``repoint`` is false:
+    then it stays as it is. When
     the stored columns are no longer the registered ones and the table is
     external, it is registered afresh (its files stay). Tables not yet stored are
     skipped. ``schemas`` maps (layer, table) to the schema a job just wrote, which
@@ -131,7 +181,7 @@ def register_layers(
             f"CREATE NAMESPACE IF NOT EXISTS {_quote(layer)} LOCATION {_literal(layer_dir)}"
         )
         for name in LAYER_TABLES[layer]:
-            location = table_path(root, layer, name)
+            location = current_path(spark, root, layer, name)
             if not _is_stored(spark, location):
                 continue
             qualified = f"{_quote(layer)}.{_quote(name)}"
@@ -145,7 +195,7 @@ def register_layers(
             else:
                 details = _table_details(spark, qualified)
                 here = _same_location(details.get("Location"), location)
-                if here or repoint:
+                if repoint or _inside(details.get("Location"), table_path(root, layer, name)):
                     wanted = schemas.get((layer, name)) or spark.read.parquet(location).schema
                     changed = _columns(spark.table(qualified).schema) != _columns(wanted)
                     if changed and details.get("Type") == "EXTERNAL":
@@ -185,10 +235,11 @@ def export_reports(
 ) -> None:
     """Store each labelled report as its own table ``root/folder/label``.
 
-    Storing again replaces the earlier output of each report.
+    Storing again replaces the earlier reports, once all of them are written.
     """
-    for label, report in reports.items():
-        report.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}/{label}")
+    versions = [write_version(report, root, folder, label) for label, report in reports.items()]
+    if versions:
+        take_into_use(next(iter(reports.values())).sparkSession, versions)
 
 
 def read_reports(
@@ -203,8 +254,4 @@ def read_reports(
     ``schemas`` maps labels to known report schemas, which spares the footer reads.
     """
     schemas = schemas or {}
-    out = {}
-    for label in labels:
-        reader = spark.read if label not in schemas else spark.read.schema(schemas[label])
-        out[label] = reader.parquet(f"{root.rstrip('/')}/{folder}/{label}")
-    return out
+    return {label: read_table(spark, root, folder, label, schemas.get(label)) for label in labels}

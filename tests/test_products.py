@@ -86,3 +86,10 @@ def test_staging_of_an_empty_export(spark):
     empty = fixtures.products(spark).limit(0)
     assert stage_barcodes(empty).count() == 0
     assert logical_products(stage_barcodes(empty)).count() == 0
+
+
+def test_ids_do_not_depend_on_the_columns_kept(spark):
+    products = fixtures.products(spark)
+    wide = stage_barcodes(products).select("record_id", "barcode", "nutriscore")
+    narrow = stage_barcodes(products, columns=("record_id", "barcode", "nutriscore"))
+    assert sorted(wide.collect(), key=lambda r: r[0]) == sorted(narrow.collect(), key=lambda r: r[0])

@@ -131,3 +131,29 @@ def test_register_picks_up_a_changed_type_and_jobs_leave_other_stores_alone(spar
     layers.write_table(recipes.limit(1), elsewhere, layers.RAW, "recipes")
     layers.register_layers(spark, elsewhere, repoint=False)
     assert spark.table("raw_layer.recipes").count() == 5
+
+
+def test_a_version_is_used_only_once_it_is_complete(spark, store):
+    recipes = fixtures.recipes(spark)
+
+    def stored():
+        return layers.read_table(spark, store, layers.RAW, "recipes").count()
+
+    layers.write_table(recipes, store, layers.RAW, "recipes")
+    pending = layers.write_version(recipes.limit(3), store, layers.RAW, "recipes")
+    assert stored() == 5
+    failing = recipes.selectExpr("id", "raise_error('stopped while writing') AS name")
+    with pytest.raises(Exception, match="stopped while writing"):
+        layers.write_table(failing, store, layers.RAW, "recipes")
+    assert stored() == 5
+    assert pending == layers.write_version(recipes.limit(3), store, layers.RAW, "recipes")
+    layers.take_into_use(spark, [pending])
+    assert stored() == 3
+
+
+def test_a_table_can_be_replaced_by_what_is_read_from_it(spark, store):
+    layers.write_table(fixtures.recipes(spark), store, layers.RAW, "recipes")
+    for left in (4, 3, 2):
+        smaller = layers.read_table(spark, store, layers.RAW, "recipes").orderBy("id").limit(left)
+        layers.write_table(smaller, store, layers.RAW, "recipes")
+        assert layers.read_table(spark, store, layers.RAW, "recipes").count() == left
