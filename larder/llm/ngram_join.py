@@ -1,9 +1,9 @@
 """Near duplicates by word n-grams: a size-aware similarity join.
 
-Texts are sets of hashed word 5-grams. Two sets that are alike must share some
-of their rarest 5-grams, so each set is listed under those only. Small sets are
-listed under pairs of 5-grams instead, which hardly any other text shares; the
-size up to which that pays is chosen by cost.
+Texts are sets of hashed word 5-grams. Two sets that are alike must share some of
+their rarest 5-grams, so each set is listed under those only, and one that no other
+text has lists nothing. Small sets are listed under pairs of 5-grams instead, which
+hardly any other text shares; the size up to which that pays is chosen by cost.
 
 Lists with common members make up a candidate group, within which all links must
 lie. A group is cut into blocks of bounded size, and a task compares two blocks
@@ -16,24 +16,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.components import connected_components
 from larder.llm.columns import quoted
-from larder.llm.components import connected_components
 from larder.llm.text_arrays import blocks, scramble, windows, words
-from larder.sources.scratch import shared_dir
+from larder.sources.workspace import Workspace
 
 LARGEST_SMALL_SET = 40
-FILTER_BITS = 27
-MOST_BROADCAST_IDS = 500_000
+# A task counts about this many n-grams at once; more n-grams make more slices.
+SLICE_NGRAMS = 1 << 22
 BLOCK_SETS = 256
 _COLUMNS_AT_ONCE = 4096
-_COMMON = np.uint64(1 << 63)
 _ONE = np.uint64(1)
+_HASH_BITS, _TAG_BITS = 63, 32
 
 
 def ngram_sets(content: np.ndarray, rows: np.ndarray, width: int) -> list[np.ndarray]:
@@ -60,24 +59,6 @@ def set_key(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
 
 
-class Slices:
-    """Cuts the range of 63-bit hashes into equal slices, one for each group of a shuffle."""
-
-    def __init__(self, partitions: int):
-        self.bits = max(1, (partitions - 1).bit_length())
-        self.shift = np.uint64(31 - self.bits)
-
-    def tags(self, hashes: np.ndarray) -> np.ndarray:
-        """The slice and the next 32 bits; enough to tell hashes apart as data grow."""
-        return (hashes & ~_COMMON) >> self.shift
-
-    def cut(self, tags: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The slices of sorted tags."""
-        starts = np.searchsorted(tags >> np.uint64(32), np.arange((1 << self.bits) + 1))
-        for i in np.flatnonzero(np.diff(starts)).tolist():
-            yield i, slice(int(starts[i]), int(starts[i + 1]))
-
-
 def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return documents.select(
         quoted(id_column).cast("long").alias("doc_id"), quoted(text_column).alias("text")
@@ -102,92 +83,63 @@ def _summaries(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(summarise, "doc_id long, size long, node long")
 
 
-def _count_ngrams(texts: DataFrame, width: int, slices: Slices) -> DataFrame:
-    """For each slice, the n-grams that several texts have, and how many texts.
+def _shared_ngrams(texts: DataFrame, width: int, total: int) -> DataFrame:
+    """``node``, ``tag`` and ``sets`` for each n-gram of a set that other sets have too.
 
-    ``shared`` and ``levels`` are packed lists of their tags and of the number of
-    texts as a power of two. ``met`` sums, over all n-grams of all texts, how many
-    other texts have them. A task sends its n-grams packed, a row for each slice.
+    The range of hashes is cut into slices, each counted by one task at a time. A task
+    that reads texts sends their n-grams packed, a row for each slice. ``tag`` is the
+    slice and the next 32 bits of the hash, enough to tell hashes apart as data grow.
     """
+    bits = max(0, (total // SLICE_NGRAMS).bit_length())
+    to_slice, to_tag = np.uint64(_HASH_BITS - bits), np.uint64(_HASH_BITS - bits - _TAG_BITS)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for _, c, r in blocks(batch.column("text")) for s in ngram_sets(c, r, width)]
-            tags = np.sort(slices.tags(np.concatenate(sets))) if sets else np.zeros(0, np.uint64)
-            cuts = list(slices.cut(tags))
-            packed = [tags[part].astype(np.uint32).tobytes() for _, part in cuts]
+            if not sets:
+                continue
+            nodes = np.array([set_key(s) for s in sets], np.int64)
+            grams = np.concatenate(sets)
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            order = np.argsort(grams >> to_slice, kind="stable")
+            tags, owner = (grams[order] >> to_tag).astype(np.uint32), owner[order]
+            cuts = np.searchsorted((grams >> to_slice)[order], np.arange((1 << bits) + 1, dtype=np.uint64))
+            rows = []
+            for number in np.flatnonzero(np.diff(cuts)).tolist():
+                own = slice(int(cuts[number]), int(cuts[number + 1]))
+                firsts = np.flatnonzero(np.append(True, np.diff(owner[own]) > 0))
+                uses = np.diff(np.append(firsts, own.stop - own.start)).astype(np.uint32)
+                rows.append((number, tags[own].tobytes(), nodes[owner[own][firsts]].tobytes(), uses.tobytes()))
+            kinds = pa.int64(), pa.binary(), pa.binary(), pa.binary()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i for i, _ in cuts], pa.int32()), pa.array(packed, pa.binary())],
-                names=["slice", "tags"],
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
+                names=["slice", "tags", "nodes", "uses"],
             )
 
     def count(table: pa.Table) -> pa.Table:
-        tags = np.sort(np.frombuffer(b"".join(table.column("tags").to_pylist()), np.uint32))
+        def column(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+        nodes, place = np.unique(column("nodes", np.int64), return_inverse=True)
+        place = np.repeat(place.astype(np.uint64), column("uses", np.uint32))
+        # Equal texts are one set, so each n-gram counts once for it.
+        found = np.unique((column("tags", np.uint32).astype(np.uint64) << np.uint64(32)) | place)
+        tags = found >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, tags[1:] != tags[:-1]))
         having = np.diff(np.append(starts, len(tags)))
+        having = np.repeat(having, having)
         shared = having > 1
-        levels = np.log2(having[shared]).astype(np.uint8)
+        number = table.column("slice")[0].as_py() << _TAG_BITS
         return pa.table(
             {
-                "slice": table.column("slice")[:1],
-                "shared": pa.array([tags[starts[shared]].tobytes()], pa.binary()),
-                "levels": pa.array([levels.tobytes()], pa.binary()),
-                "total": pa.array([len(tags)], pa.int64()),
-                "met": pa.array([int((having.astype(np.int64) * (having - 1)).sum())], pa.int64()),
+                "node": nodes[(found[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64)],
+                "tag": tags[shared].astype(np.int64) + number,
+                "sets": having[shared].astype(np.int64),
             }
         )
 
-    packed = texts.mapInArrow(send, "slice int, tags binary")
-    return packed.groupBy("slice").applyInArrow(
-        count, "slice int, shared binary, levels binary, total long, met long"
-    )
-
-
-class SharedFilter:
-    """Marks n-grams that several texts have, in a bitmap of fixed size.
-
-    Where they are too many, only the more frequent ones are marked. Marks decide
-    which n-grams count as rare, the same way for all texts, so a wrong mark costs
-    time and never a result.
-    """
-
-    def __init__(self, counted: DataFrame, slices: Slices):
-        self.shift = np.uint64(32 + slices.bits - FILTER_BITS)
-        inside, size = np.uint32(self.shift), 1 << (FILTER_BITS - slices.bits)
-
-        def levels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                found = np.frombuffer(b"".join(batch["levels"]), np.uint8)
-                level, uses = np.unique(found, return_counts=True)
-                yield pd.DataFrame({"level": level, "uses": uses})
-
-        by_level = counted.select("levels").mapInPandas(levels, "level int, uses long")
-        left, least = 1 << (FILTER_BITS - 3), 64
-        for row in by_level.groupBy("level").sum("uses").sort("level", ascending=False).collect():
-            left -= row[1]
-            if left < 0:
-                break
-            least = row["level"]
-
-        def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                marked = []
-                for tags, level in zip(batch["shared"], batch["levels"]):
-                    bits = np.zeros(size, bool)
-                    chosen = np.frombuffer(level, np.uint8) >= least
-                    bits[np.frombuffer(tags, np.uint32)[chosen] >> inside] = True
-                    marked.append(np.packbits(bits).tobytes())
-                yield pd.DataFrame({"slice": batch["slice"], "bits": marked})
-
-        self.bits = np.zeros((1 << slices.bits, size // 8), np.uint8)
-        marked = counted.select("slice", "shared", "levels").mapInPandas(mark, "slice int, bits binary")
-        for row in marked.toLocalIterator():
-            self.bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
-        self.bits = self.bits.ravel()
-
-    def has(self, tags: np.ndarray) -> np.ndarray:
-        places = tags >> self.shift
-        return (self.bits[places >> np.uint64(3)] << (places & np.uint64(7)).astype(np.uint8)) & 128 > 0
+    packed = texts.mapInArrow(send, "slice long, tags binary, nodes binary, uses binary")
+    return packed.groupBy("slice").applyInArrow(count, "node long, tag long, sets long")
 
 
 def _needed(size: int, percent: int) -> int:
@@ -215,81 +167,52 @@ def small_set_limit(sizes: dict[int, int], met: float, percent: int) -> int:
     return min(range(LARGEST_SMALL_SET + 1), key=cost)
 
 
-def _lists(
-    texts: DataFrame, width: int, percent: int, limit: int, frequent, slices: Slices
-) -> DataFrame:
-    """Candidate links: each list's sets by size, each with the next.
+def _lists(sets: DataFrame, percent: int, limit: int) -> DataFrame:
+    """``key`` and ``node``: the lists in which each set has to look for alike ones.
 
-    A gap in size that no match can bridge is left open, so sets that may match
-    are linked directly or through others.
+    ``sets`` have their ``size`` and, rarest first, the ``tags`` that other sets have.
+    The n-grams that no other set has are rarer still and come before those.
     """
 
-    def keys_of(grams: np.ndarray) -> np.ndarray:
-        size = len(grams)
-        spare = size - _needed(size, percent)
-        keys = [grams[:0]]
+    def keys_of(tags: np.ndarray, size: int) -> np.ndarray:
+        spare, alone = size - _needed(size, percent), size - len(tags)
+        keys = [tags[:0]]
         if size * 100 > limit * percent:
-            keys.append(grams[: spare + 1])
-        if 1 < size <= limit:
-            first, second = np.triu_indices(spare + 2, 1)
-            keys.append(scramble(grams[first] * np.uint64(3) + grams[second]) >> _ONE)
-        return np.concatenate(keys)
+            keys.append(scramble(tags[: max(0, spare + 1 - alone)]))
+        if size <= limit:
+            rare = tags[: max(0, spare + 2 - alone)]
+            first, second = np.triu_indices(len(rare), 1)
+            keys.append(scramble(scramble(rare[first]) * np.uint64(3) + rare[second]))
+        return np.concatenate(keys).view(np.int64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = frequent.value
         for batch in batches:
-            keys, sizes, nodes = [], [], []
-            for _, content, rows in blocks(batch.column("text")):
-                sets = ngram_sets(content, rows, width)
-                joined = np.concatenate(sets)
-                joined[common.has(slices.tags(joined))] |= _COMMON  # these come last
-                ends = np.cumsum([len(s) for s in sets])
-                for grams, own in zip(sets, np.split(joined, ends[:-1])):
-                    if len(own) > 1:
-                        found = keys_of(np.sort(own))
-                        keys.append(found)
-                        sizes.append(np.full(len(found), len(own)))
-                        nodes.append(np.full(len(found), set_key(grams)))
-            if not keys:
-                continue
-            tags = slices.tags(np.concatenate(keys))
-            order = np.argsort(tags)
-            tags = tags[order]
-            columns = [
-                tags.astype(np.uint32),
-                np.concatenate(nodes)[order].astype(np.int64),
-                np.concatenate(sizes)[order].astype(np.int32),
-            ]
-            cuts = list(slices.cut(tags))
+            nodes = batch.column("node").to_numpy()
+            keys = [keys_of(t, s) for t, s in zip(_arrays(batch.column("tags")), batch.column("size").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([i for i, _ in cuts], pa.int32()),
-                    *[pa.array([c[p].tobytes() for _, p in cuts], pa.binary()) for c in columns],
-                ],
-                names=["slice", "tag", "node", "size"],
+                [pa.array(np.concatenate([*keys, nodes[:0]])), pa.array(np.repeat(nodes, [len(k) for k in keys]))],
+                names=["key", "node"],
             )
 
-    def gather(table: pa.Table) -> pa.Table:
-        def column(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    return sets.mapInArrow(send, "key long, node long")
+
 
-        tag, node, size = column("tag", np.uint32), column("node", np.int64), column("size", np.int32)
-        order = np.lexsort((node, size, tag))
-        tag, node, size = tag[order], node[order], size[order]
-        linked = (tag[1:] == tag[:-1]) & (node[1:] != node[:-1])
-        linked &= 100 * size[:-1].astype(np.int64) >= percent * size[1:].astype(np.int64)
-        pairs = np.unique(np.stack([node[:-1][linked], node[1:][linked]]), axis=1)
-        return pa.table({"left": pairs[0], "right": pairs[1]})
+def _arrays(column: pa.Array) -> list[np.ndarray]:
+    """The rows of an Arrow list column."""
+    values = column.values.to_numpy().view(np.uint64)
+    ends = column.offsets.to_numpy()
+    return [values[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
-    packed = texts.mapInArrow(send, "slice int, tag binary, node binary, size binary")
-    return packed.groupBy("slice").applyInArrow(gather, "left long, right long")
 
+def links_between(
+    sets: list[np.ndarray], sizes: np.ndarray, percent: int
+) -> list[tuple[int, int]]:
+    """Pairs of places of alike sets, enough to tie together all that links connect.
 
-def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of places of alike sets, enough to tie together all that links connect."""
-    sizes = np.array([len(s) for s in sets])
+    Of each set, those members are given that other sets may have; ``sizes`` count all.
+    """
     _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     # Only n-grams that two sets have count; they are numbered and taken in runs.
     number = np.cumsum(uses > 1) - 1
     shared = uses[column] > 1
@@ -321,8 +244,9 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_pylist()
-        sets = [np.frombuffer(grams, np.uint64) for grams in table.column("grams").to_pylist()]
-        pairs = [(nodes[a], nodes[b]) for a, b in links_between(sets, percent)]
+        sets = [s for chunk in table.column("tags").chunks for s in _arrays(chunk)]
+        sizes = table.column("size").to_numpy()
+        pairs = [(nodes[a], nodes[b]) for a, b in links_between(sets, sizes, percent)]
         left, right = zip(*pairs) if pairs else ((), ())
         return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
 
@@ -344,30 +268,6 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _sets_of(
-    documents: DataFrame, nodes: DataFrame, summaries: DataFrame, width: int
-) -> DataFrame:
-    """The n-grams of one document for each node."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, content, rows in blocks(batch.column("text")):
-                sets = ngram_sets(content, rows, width)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([set_key(s) for s in sets], pa.int64()),
-                        pa.array([s.tobytes() for s in sets], pa.binary()),
-                    ],
-                    names=["node", "grams"],
-                )
-
-    chosen = summaries.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = chosen.select("doc_id").checkpoint()
-    if chosen.count() <= MOST_BROADCAST_IDS:
-        chosen = F.broadcast(chosen)
-    return documents.join(chosen, "doc_id", "left_semi").mapInArrow(read, "node long, grams binary")
-
-
 def near_duplicate_groups(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -384,27 +284,35 @@ def near_duplicate_groups(
     that is null or has no words has none and is linked with nothing. Every row
     stays, repeated ones too. Sets are told apart by a 64-bit hash.
     """
-    spark: SparkSession = documents.sparkSession
-    shared_dir(spark)
+    space = Workspace(documents.sparkSession, "near-duplicates")
     texts = _texts(documents, id_column, text_column)
-    slices = Slices(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    summaries = _summaries(texts, width).checkpoint()
+    summaries = space.keep(_summaries(texts, width))
+    total = summaries.agg(F.sum("size")).first()[0] or 0
+    shared = space.keep(_shared_ngrams(texts, width, total))
 
-    counted = _count_ngrams(texts, width, slices).checkpoint()
-    frequent = spark.sparkContext.broadcast(SharedFilter(counted, slices))
-    total = counted.agg(F.sum("met"), F.sum("total")).first()
+    met = shared.agg(F.sum(F.col("sets") - 1)).first()[0] or 0
     small = summaries.where(F.col("size").between(1, 2 * LARGEST_SMALL_SET))
     sizes = {r["size"]: r["count"] for r in small.groupBy("size").count().collect()}
-    limit = small_set_limit(sizes, (total[0] or 0) / max(1, total[1] or 0), percent)
-
-    candidates = connected_components(_lists(texts, width, percent, limit, frequent, slices))
-    nodes = candidates.select("node").union(candidates.select("root")).distinct()
-    sets = _sets_of(texts, nodes, summaries, width)
-    groups = connected_components(_links(candidates, sets, percent))
+    limit = small_set_limit(sizes, met / max(1, total), percent)
+
+    # A set with enough n-grams of its own is like no other.
+    needed = F.ceil(F.col("size") * percent / F.lit(100) - 1e-9)
+    counted = shared.groupBy("node").agg(F.count("*").alias("known"))
+    wanted = summaries.where("size > 1").select("node", "size").distinct().join(counted, "node")
+    wanted = wanted.where(F.col("known") >= needed).select("node", "size")
+    rarest_first = F.array_sort(F.collect_list(F.struct("sets", "tag")))["tag"]
+    sets = shared.join(wanted, "node").groupBy("node", "size").agg(rarest_first.alias("tags"))
+    sets = space.keep(sets)
+
+    lists = space.keep(_lists(sets, percent, limit))
+    least = lists.groupBy("key").agg(F.min("node").alias("root"))
+    met = lists.join(least, "key").where("node <> root").select("node", "root")
+    candidates = connected_components(met.distinct(), space)
+    groups = connected_components(_links(candidates, sets, percent), space)
 
     with_words = summaries.where("size > 0").join(groups, "node", "left")
     with_words = with_words.withColumn("root", F.coalesce("root", "node"))
     named = with_words.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     result = with_words.join(named, "root").select("doc_id", "size", "component_id")
     alone = summaries.where("size = 0").select("doc_id", "size", F.col("doc_id").alias("component_id"))
-    return result.unionByName(alone).withColumnRenamed("size", "n_shingles")
+    return space.finish(result.unionByName(alone).withColumnRenamed("size", "n_shingles"))

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from larder.llm import language_id, mixing, ngram_join, packing, passage_dedup, pretokens, queries
-from larder.llm.components import connected_components
+from larder.functions.components import connected_components
+from larder.sources.workspace import Workspace
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, Size string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -90,7 +91,7 @@ def test_small_sets_are_listed_by_pairs_where_lists_are_long():
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark, "test")).collect()
     assert {r["node"]: r["root"] for r in found} == {
         **{i: 0 for i in range(1, 41)},
         **{i: 100 for i in range(101, 140)},
