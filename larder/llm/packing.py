@@ -31,6 +31,19 @@ SCHEMA = (
 )
 
 
+def _places_apart(places: np.ndarray, lengths: list[int]) -> dict[int, list[int]]:
+    """For each place, which earlier ones lie exactly one of ``lengths`` before it."""
+    number = np.full(int(places[-1]) + 1, -1)
+    number[places] = np.arange(len(places))
+    found: dict[int, list[int]] = {}
+    for length in lengths:
+        later = np.flatnonzero(places >= length)
+        earlier = number[places[later] - length]
+        for j, i in zip(later[earlier >= 0].tolist(), earlier[earlier >= 0].tolist()):
+            found.setdefault(j, []).append(i)
+    return found
+
+
 def choose_cuts(places: list[int], penalties: list[int], most: int) -> list[int]:
     """Where to cut a stream, from its start to its end, both included.
 
@@ -39,7 +52,7 @@ def choose_cuts(places: list[int], penalties: list[int], most: int) -> list[int]
     of two.
     """
     shorter = [most >> k for k in range(1, 5)] if most & (most - 1) == 0 else []
-    at = {0: 0}
+    unpadded = _places_apart(np.array(places), shorter)
     cost, previous = [0], [0]
     # Padding from i to j is most - places[j] + places[i], so i only counts by cost + place.
     waiting = deque([(0, 0)])
@@ -49,14 +62,12 @@ def choose_cuts(places: list[int], penalties: list[int], most: int) -> list[int]
             waiting.popleft()
         best, source = waiting[0]
         best += most - place
-        for length in shorter:
-            i = at.get(place - length)
-            if i is not None and cost[i] < best:
+        for i in unpadded.get(j, ()):
+            if cost[i] < best:
                 best, source = cost[i], i
         best += penalties[j] + SEQUENCE_COST
         cost.append(best)
         previous.append(source)
-        at[place] = j
         reach = best + place
         while waiting and waiting[-1][0] >= reach:
             waiting.pop()
@@ -72,16 +83,16 @@ def possible_cuts(
     stream: np.ndarray, document_ends: np.ndarray, ends_sentence: np.ndarray
 ) -> tuple[list[int], list[int]]:
     """Places and penalties: document ends, sentence ends, and steps through longer gaps."""
-    after = np.flatnonzero(ends_sentence[stream]) + 1
-    natural = np.unique(np.concatenate([[0], after, document_ends, [len(stream)]]))
-    gaps = np.diff(natural)
-    long = np.flatnonzero(gaps > STRIDE)
-    steps = [np.arange(natural[i] + STRIDE, natural[i + 1], STRIDE) for i in long]
-    places = np.unique(np.concatenate([natural, *steps]))
-    penalties = np.full(len(places), WORD_PENALTY)
-    penalties[np.searchsorted(places, after)] = SENTENCE_PENALTY
-    penalties[np.searchsorted(places, document_ends)] = 0
-    return places.tolist(), penalties.tolist()
+    # One more than the penalty of a cut before each token; 0 is no cut.
+    marks = np.zeros(len(stream) + 1, np.uint8)
+    marks[1:][ends_sentence[stream]] = SENTENCE_PENALTY + 1
+    marks[[0, -1]] = WORD_PENALTY + 1
+    marks[document_ends] = 1
+    natural = np.flatnonzero(marks)
+    for i in np.flatnonzero(np.diff(natural) > STRIDE).tolist():
+        marks[natural[i] + STRIDE : natural[i + 1] : STRIDE] = WORD_PENALTY + 1
+    places = np.flatnonzero(marks)
+    return places.tolist(), (marks[places].astype(np.int64) - 1).tolist()
 
 
 @lru_cache(maxsize=2)

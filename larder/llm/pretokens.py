@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -44,13 +45,15 @@ def default_path() -> str:
 class PreTokens(dict):
     """Token ids of pre-tokens, worked out by the tokenizer once and then kept.
 
-    At most ``most_kept`` entries are kept; then it starts afresh.
+    After ``most_kept`` entries it starts afresh, but takes over what it still needs of
+    them, so frequent pre-tokens are worked out once.
     """
 
     def __init__(self, path: str, most_kept: int = 500_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.most_kept = most_kept
+        self.earlier: dict[str, bytes] = {}
         self.model = self.tokenizer.model
         added = self.tokenizer.get_added_tokens_decoder()
         self.added_ids = {token.content: i for i, token in added.items()}
@@ -58,8 +61,13 @@ class PreTokens(dict):
 
     def __missing__(self, unit: str) -> bytes:
         if len(self) >= self.most_kept:
+            self.earlier = dict(self)
             self.clear()
-        packed = self[unit] = b"".join(i.to_bytes(4, "little") for i in self.encode(unit))
+        packed = self.earlier.get(unit)
+        if packed is None:
+            ids = self.encode(unit)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        self[unit] = packed
         return packed
 
     def encode(self, unit: str) -> list[int]:
