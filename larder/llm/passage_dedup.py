@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from larder.llm.columns import others, quoted
+from larder.llm.columns import quoted
 from larder.llm.text_arrays import blocks, hash_spans, windows, words
 
 SHORT_WORDS = 4
@@ -116,7 +116,8 @@ def repeated_passages(
     (end exclusive), ``n_words``, and ``kept_doc_id``, a document that keeps an
     earlier occurrence. Documents rank by id, then by place in the text. A
     passage is made of overlapping or touching stretches of ``least_words`` words
-    or more, each of which stood together earlier. Up to BORDER_WORDS words at
+    or more, each of which stood together earlier. What some other text repeats from
+    here for the first time stays, so every removed stretch still stands somewhere. Up to BORDER_WORDS words at
     either end of a repeated passage may stay. Rows without an id or text have no
     passages; rows that repeat an id count as one document.
     """
@@ -155,21 +156,51 @@ def repeated_passages(
     # Within one text, an earlier occurrence must be over before the later one starts.
     kept_id, kept_end = F.col("kept.doc_id"), F.col("kept.first") + F.col("words")
     earlier = (kept_id < F.col("doc_id")) | ((kept_id == F.col("doc_id")) & (kept_end <= F.col("first")))
-    order = Window.partitionBy("doc_id").orderBy("first", "last")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    is_kept = (kept_id == F.col("doc_id")) & (F.col("kept.first") == F.col("first"))
+
+    def edge(at: str, word, step: int):
+        """A border of a stretch: how many stretches to remove and to keep start or end there."""
+        return F.struct(
+            F.col(at).alias("at"),
+            word.alias("word"),
+            F.when(is_kept, 0).otherwise(step).alias("cut"),
+            F.when(is_kept, step).otherwise(0).alias("keep"),
+            F.when(~is_kept, kept_id).alias("kept_id"),
+        )
+
+    edges = (
         units.join(shared, ["hash", "words"])
-        .where(earlier)
-        .select("doc_id", "first", (F.col("first") + F.col("words")).alias("last"), "start", "end", kept_id.alias("kept_id"))
-        .withColumn("apart", F.coalesce(F.col("first") > F.max("last").over(before), F.lit(True)))
-        .withColumn("run", F.sum(F.col("apart").cast("int")).over(order))
+        .where(earlier | is_kept)
+        .select(
+            "doc_id",
+            F.explode(
+                F.array(edge("start", F.col("first"), 1), edge("end", F.col("first") + F.col("words"), -1))
+            ).alias("edge"),
+        )
+        .groupBy("doc_id", "edge.at")
+        .agg(
+            F.min("edge.word").alias("word"),
+            F.sum("edge.cut").alias("cut"),
+            F.sum("edge.keep").alias("keep"),
+            F.min("edge.kept_id").alias("kept_id"),
+        )
+    )
+    order = Window.partitionBy("doc_id").orderBy("at")
+    # What another text points to as its earlier occurrence stays, whatever else covers it.
+    removed = (F.sum("cut").over(order) > 0) & (F.sum("keep").over(order) == 0)
+    return (
+        edges.select("*", removed.alias("removed"), F.lead("at").over(order).alias("end"), F.lead("word").over(order).alias("last"))
+        .withColumn("run", F.sum(F.when(F.col("removed"), 0).otherwise(1)).over(order))
+        .withColumn("kept_id", F.last("kept_id", ignorenulls=True).over(order))
+        .where("removed")
         .groupBy("doc_id", "run")
         .agg(
-            F.min("start").alias("start"),
+            F.min("at").alias("start"),
             F.max("end").alias("end"),
-            (F.max("last") - F.min("first")).cast("long").alias("n_words"),
+            (F.max("last") - F.min("word")).cast("long").alias("n_words"),
             F.min("kept_id").alias("kept_doc_id"),
         )
+        .where("n_words > 0")
         .drop("run")
     )
 
@@ -195,8 +226,8 @@ def remove_passages(
     cuts = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(
         F.collect_list(F.struct("start", "end")).alias("cut_spans")
     )
-    left = documents.alias("whole")
-    return left.join(cuts, quoted(id_column) == F.col("cut_id"), "left").select(
-        *others(documents, text_column),
-        without(quoted(text_column), F.col("cut_spans")).alias(text_column),
-    )
+    # The document is carried whole, so its columns may have any names.
+    whole = documents.select(F.struct("*").alias("whole"), quoted(id_column).cast("long").alias("cut_id"))
+    joined = whole.join(cuts, "cut_id", "left")
+    text = without(F.col("whole")[text_column], F.col("cut_spans"))
+    return joined.select(F.col("whole").withField(f"`{text_column}`", text).alias("whole")).select("whole.*")

@@ -251,6 +251,24 @@ def test_passages_must_have_stood_together(spark):
     assert found["n_words"] >= 30 and rows[4][1][found["start"] : found["end"]] in inner
 
 
+def test_removed_passages_still_stand_in_another_text(spark):
+    p, q, r, own = ([f"{name}{i}" for i in range(40)] for name in ("p", "q", "r", "own"))
+    rows = [(1, p + q, 0), (2, p + q + r, 0), (3, own + q + r, 0), (3, own + q + r, 0), (None, p, 0)]
+    table = spark.createDataFrame([(i, " ".join(w), c) for i, w, c in rows], "doc_id long, text string, cut_id int")
+    passages = passage_dedup.repeated_passages(table)
+    left = passage_dedup.remove_passages(table, passages)
+    assert left.columns == table.columns and left.count() == len(rows)
+    texts = " | ".join(r["text"] for r in left.where("doc_id IS NOT NULL").collect())
+    removed = [
+        dict((i, " ".join(w)) for i, w, _ in rows)[f["doc_id"]][f["start"] : f["end"]].split()
+        for f in passages.collect()
+    ]
+    assert {len(words) > 20 for words in removed} == {True}
+    for words in (p + q, q + r):
+        for i in range(0, 80 - 25):
+            assert " ".join(words[i : i + 25]) in texts
+
+
 def test_pipeline_keeps_one_copy_and_packs_what_is_left(spark, data_dir):
     docs, kept = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
