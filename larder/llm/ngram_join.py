@@ -28,7 +28,9 @@ from larder.sources.workspace import Workspace
 
 LARGEST_SMALL_SET = 40
 # A task counts about this many n-grams at once; more n-grams make more slices.
-SLICE_NGRAMS = 1 << 22
+SLICE_NGRAMS = 1 << 21
+# Texts whose n-grams are packed together.
+SENT_BYTES = 1 << 23
 BLOCK_SETS = 256
 _COLUMNS_AT_ONCE = 4096
 _ONE = np.uint64(1)
@@ -93,28 +95,39 @@ def _shared_ngrams(texts: DataFrame, width: int, total: int) -> DataFrame:
     bits = max(0, (total // SLICE_NGRAMS).bit_length())
     to_slice, to_tag = np.uint64(_HASH_BITS - bits), np.uint64(_HASH_BITS - bits - _TAG_BITS)
 
+    def pack(sets: list[np.ndarray]) -> pa.RecordBatch:
+        nodes = np.array([set_key(s) for s in sets], np.int64)
+        grams = np.concatenate(sets)
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+        order = np.argsort(grams >> to_slice, kind="stable")
+        grams, owner = grams[order], owner[order]
+        tags = (grams >> to_tag).astype(np.uint32)
+        cuts = np.searchsorted(grams >> to_slice, np.arange((1 << bits) + 1, dtype=np.uint64))
+        columns: tuple[list, ...] = ([], [], [], [])
+        for number in np.flatnonzero(np.diff(cuts)).tolist():
+            own = slice(int(cuts[number]), int(cuts[number + 1]))
+            firsts = np.flatnonzero(np.append(True, np.diff(owner[own]) > 0))
+            uses = np.diff(np.append(firsts, own.stop - own.start)).astype(np.uint32)
+            row = number, tags[own].tobytes(), nodes[owner[own][firsts]].tobytes(), uses.tobytes()
+            for column, value in zip(columns, row):
+                column.append(value)
+        kinds = pa.int64(), pa.binary(), pa.binary(), pa.binary()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(columns, kinds)],
+            names=["slice", "tags", "nodes", "uses"],
+        )
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, waiting = [], 0
         for batch in batches:
-            sets = [s for _, c, r in blocks(batch.column("text")) for s in ngram_sets(c, r, width)]
-            if not sets:
-                continue
-            nodes = np.array([set_key(s) for s in sets], np.int64)
-            grams = np.concatenate(sets)
-            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            order = np.argsort(grams >> to_slice, kind="stable")
-            tags, owner = (grams[order] >> to_tag).astype(np.uint32), owner[order]
-            cuts = np.searchsorted((grams >> to_slice)[order], np.arange((1 << bits) + 1, dtype=np.uint64))
-            rows = []
-            for number in np.flatnonzero(np.diff(cuts)).tolist():
-                own = slice(int(cuts[number]), int(cuts[number + 1]))
-                firsts = np.flatnonzero(np.append(True, np.diff(owner[own]) > 0))
-                uses = np.diff(np.append(firsts, own.stop - own.start)).astype(np.uint32)
-                rows.append((number, tags[own].tobytes(), nodes[owner[own][firsts]].tobytes(), uses.tobytes()))
-            kinds = pa.int64(), pa.binary(), pa.binary(), pa.binary()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
-                names=["slice", "tags", "nodes", "uses"],
-            )
+            for _, content, rows in blocks(batch.column("text")):
+                sets += ngram_sets(content, rows, width)
+                waiting += len(content)
+                if waiting >= SENT_BYTES:
+                    yield pack(sets)
+                    sets, waiting = [], 0
+        if sets:
+            yield pack(sets)
 
     def count(table: pa.Table) -> pa.Table:
         def column(name: str, kind: type) -> np.ndarray:
