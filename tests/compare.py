@@ -1,15 +1,12 @@
-"""Helpers that compare Spark results with the rows of DuckDB SQL, as multisets."""
+"""Helpers that compare Spark results with expected rows, as multisets."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
 
-import duckdb
 from pyspark.sql import Row
 
-TABLES = ("products", "products_next", "recipes")
-
 
 def _norm(value):
     if isinstance(value, Row):
@@ -29,18 +26,6 @@ def normalized_rows(rows) -> Counter:
     return Counter(_norm(r) for r in rows)
 
 
-def duckdb_rows(folder: str, sql: str) -> list:
-    con = duckdb.connect()
-    for table in TABLES:
-        con.execute(
-            f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')"
-        )
-    try:
-        return con.execute(sql).fetchall()
-    finally:
-        con.close()
-
-
 def difference(spark_rows, expected_rows) -> str:
     """Empty when equal as multisets; otherwise a short description of the gap."""
     ours, theirs = normalized_rows(spark_rows), normalized_rows(expected_rows)
