@@ -1,13 +1,14 @@
 """Spelling variants: words that one letter more, less or different tells apart.
 
-All words together make up a trie, kept as a distributed table of nodes. A search
-starts for every word and goes down the trie level by level, one join a level: its
-state is the word, how much of it is read, the node reached and whether the one edit
-is spent. States that reach the end of a word after an edit have found a neighbour.
+All words together make up a trie, kept as a distributed table of edges. The search
+for a word's neighbours has states: the word, how much of it is read and the node
+reached. A first join spends the one edit, at every place where the trie allows it;
+each further join takes all states a level of a few letters down. States that reach
+the end of a word have found a neighbour.
 
 Near the root almost every word would branch into every letter. But an edit lies in
 one half of a word, so the other half can be followed without a branch: words are
-also entered backwards, and each search starts halfway down.
+also entered backwards, and edits are spent from the middle on.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ WORD = "([A-Za-zÀ-ÿ]+)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Longer words are compared by hashes of what is left without each letter.
 MOST_LEVELS = 32
+# Letters that an edge shows beyond its own; a level has one more.
+AHEAD = 3
 _FORWARD, _BACKWARD, _END = ">", "<", "."
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -43,60 +46,50 @@ def words_of(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     return found.select("doc_id", lower.otherwise(F.col("word")).alias("word"))
 
 
-def _trie(strings: DataFrame) -> DataFrame:
-    """``node``, its ``depth``, its next ``letters``, and ``edges``: each with the letters after it.
+def _edges(strings: DataFrame) -> DataFrame:
+    """The trie below the middle of each string: ``node``, a ``letter`` after it and what is ``ahead``.
 
-    A node is the text that leads to it. Only nodes that a search may reach are
-    kept, from just above the middle of each string down.
+    A node is the text that leads to it. An edge shows the letters that follow its
+    own, so that a search takes only edges on which it can go on.
     """
-    at = F.sequence(F.floor(F.length("string") / 2).cast("int") - 1, F.length("string"))
-    nodes = strings.select("string", F.explode(at).alias("depth")).select(
+    at = F.explode(F.sequence(F.floor((F.length("string") - 1) / 2).cast("int"), F.length("string") - 1))
+    nodes = strings.select("string", at.alias("depth"))
+    return nodes.select(
         F.substring("string", F.lit(1), F.col("depth")).alias("node"),
         F.substring("string", F.col("depth") + 1, F.lit(1)).alias("letter"),
-    )
-    after = nodes.groupBy("node").agg(F.array_join(F.collect_set("letter"), "").alias("after"))
-    depth = F.length("node") - 1
-    edges = after.groupBy(
-        F.substring("node", F.lit(1), depth).alias("node"), depth.alias("depth")
-    ).agg(F.collect_list(F.struct(F.substring("node", -1, 1).alias("letter"), "after")).alias("edges"))
-    return edges.withColumn("letters", F.array_join("edges.letter", ""))
-
+        F.substring("string", F.col("depth") + 2, F.lit(AHEAD)).alias("ahead"),
+    ).distinct()
 
-def _next_states(states: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Follow every state along each edge that it can take."""
-    next_, later, inside = F.col("next"), F.col("later"), F.col("next") != _END
-
-    def to(read: int, letter, edited: bool):
-        return F.struct(
-            (F.col("read") + read).alias("read"), letter.alias("letter"), F.lit(edited).alias("edited")
-        )
 
-    def other_letters(follower):
-        """Edges to letters that the word doesn't have here, if it can go on from there."""
-        return F.filter(
-            "edges",
-            lambda e: (e["letter"] != next_) & (e["letter"] != _END) & F.contains(e["after"], follower),
-        )
+def _edited_states(strings: DataFrame, edges: DataFrame) -> DataFrame:
+    """Spend the edit at every place of the second half: a letter more, or a lesser one instead.
 
-    none = F.array().cast("array<struct<read:int, letter:string, edited:boolean>>")
-    # Of equal neighbouring letters only the last is left out; the result is the same.
-    left_out = inside & (later != next_) & F.contains(F.col("letters"), later)
-    moves = F.when(
-        F.col("edited"), F.when(F.contains(F.col("letters"), next_), F.array(to(1, next_, True)))
-    ).otherwise(
-        F.concat(
-            F.when(inside, F.array(to(1, next_, False))).otherwise(none),
-            F.when(left_out, F.array(to(2, later, True))).otherwise(none),
-            F.when(inside, F.transform(other_letters(later), lambda e: to(1, e["letter"], True))).otherwise(none),
-            F.transform(other_letters(next_), lambda e: to(0, e["letter"], True)),
-        )
+    A letter less, or a greater one, is the same pair seen from the other word.
+    """
+    letters = F.length("string") - 2
+    half = F.when(F.startswith("string", F.lit(_FORWARD)), F.floor(letters / 2)).otherwise(F.ceil(letters / 2))
+    places = F.explode(F.sequence((half + 1).cast("int"), F.length("string") - 1))
+    states = strings.select("string", places.alias("place"))
+    states = states.select("string", "place", F.explode(F.array(F.lit(0), F.lit(1))).alias("replaced"))
+    read = F.col("place") + F.col("replaced")
+    states = states.where(read < F.length("string")).select(
+        "string",
+        "replaced",
+        read.alias("read"),
+        F.substring("string", F.lit(1), F.col("place")).alias("node"),
+        F.substring("string", F.col("place") + 1, F.lit(1)).alias("own"),
+        F.substring("string", read + 1, F.lit(AHEAD)).alias("ahead"),
     )
-    ahead = [F.substring("string", F.col("read") + i, F.lit(1)).alias(n) for i, n in ((1, "next"), (2, "later"))]
+    # A letter put before its like is the same as one put after it.
+    fits = F.when(F.col("replaced") == 1, F.col("letter") < F.col("own")).otherwise(F.col("letter") != F.col("own"))
     return (
-        states.select("*", *ahead)
-        .join(nodes, "node")
-        .select("string", "node", F.explode(moves).alias("move"))
-        .select("string", F.concat("node", "move.letter").alias("node"), "move.read", "move.edited")
+        states.join(edges.where(F.col("letter") != _END), ["node", "ahead"])
+        .where(fits)
+        .select(
+            "string",
+            F.concat("node", "letter", "ahead").alias("node"),
+            (F.col("read") + F.length("ahead")).alias("read"),
+        )
     )
 
 
@@ -110,33 +103,27 @@ def _neighbours_by_trie(words: DataFrame, space: Workspace) -> DataFrame:
             )
         ).alias("string")
     )
-    # Sorted, so that a level's search skips the pages of other levels.
-    trie = space.keep(_trie(strings).sortWithinPartitions("depth"))
-    letters = F.length("string") - 2
-    half = F.when(F.startswith("string", F.lit(_FORWARD)), F.floor(letters / 2)).otherwise(F.ceil(letters / 2))
-    starts = strings.select("string", (half + 1).cast("int").alias("read"))
-    starts = starts.select(
-        "string", F.substring("string", F.lit(1), F.col("read")).alias("node"), "read", F.lit(False).alias("edited")
-    )
-    least, most = trie.agg(F.min("depth"), F.max("depth")).first()
-    found, states = [], None
-    for depth in range(least or 0, (most or -1) + 1):
-        begun = starts.where(F.col("read") == depth)
-        states = begun if states is None else states.unionByName(begun)
-        states = space.keep(_next_states(states, trie.where(F.col("depth") == depth).drop("depth")))
-        found.append(states.where(F.col("read") == F.length("string")))
-        states = states.where(F.col("read") < F.length("string"))
-    if not found:
-        return words.select("word", F.col("word").alias("near")).limit(0)
+    edges = space.keep(_edges(strings))
+    paths = edges.select("node", F.concat("letter", "ahead").alias("path"))
+    states = space.keep(_edited_states(strings, edges))
+    at_end = F.col("read") == F.length("string")
+    found = states.where(at_end)
+    while not (going := states.where(~at_end)).isEmpty():
+        path = F.substring("string", F.col("read") + 1, F.lit(AHEAD + 1))
+        further = going.withColumn("path", path).join(paths, ["node", "path"])
+        states = space.keep(
+            further.select(
+                "string", F.concat("node", "path").alias("node"), (F.col("read") + F.length("path")).alias("read")
+            )
+        )
+        found = found.unionByName(states.where(at_end))
 
     def word(string):
         letters = F.substring(string, F.lit(2), F.length(string) - 2)
         return F.when(F.startswith(string, F.lit(_FORWARD)), letters).otherwise(F.reverse(letters))
 
-    both = found[0]
-    for part in found[1:]:
-        both = both.unionByName(part)
-    return both.select(word(F.col("string")).alias("word"), word(F.col("node")).alias("near"))
+    pairs = found.select(word(F.col("string")).alias("word"), word(F.col("node")).alias("near"))
+    return pairs.union(pairs.select("near", "word"))
 
 
 @F.arrow_udf(ArrayType(LongType()))
@@ -176,8 +163,9 @@ def spelling_variants(words: DataFrame, least_letters: int = 5, least_uses: int
     and ``root``, the last word that following forms leads to, or the word itself.
     """
     space = Workspace(words.sparkSession, "spelling")
-    counted = words.where(F.length("word") >= least_letters).groupBy("word").agg(F.count("*").alias("n"))
-    counted = space.keep(counted.where(F.col("n") >= least_uses))
+    counted = words.groupBy("word").agg(F.count("*").alias("n"))
+    # One condition on both, or Spark would test the length of every use, and work out each word twice.
+    counted = space.keep(counted.where(F.when(F.col("n") >= least_uses, F.length("word") >= least_letters)))
     pairs = _neighbours_by_trie(counted.where(F.length("word") <= MOST_LEVELS), space)
     pairs = pairs.union(_neighbours_by_hash(counted.where(F.length("word") >= MOST_LEVELS))).distinct()
 
