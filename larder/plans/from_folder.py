@@ -20,6 +20,7 @@ from larder.operators import ingredients as ing
 from larder.operators import products as prod
 from larder.operators import reports as rep
 from larder.operators import similarity as sim
+from larder.operators import summaries as summ
 from larder.plans import jobs
 from larder.sources import layers
 from larder.sources.scratch import new_scratch_path
@@ -270,6 +271,15 @@ def apply_catalog_updates(spark: SparkSession, folder: str) -> DataFrame:
     return upd.current_catalog(spark, root)
 
 
+def catalog_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return summ.catalog_cube(spark.read.parquet(_file(folder, PRODUCTS_FILE)))
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    exports = (spark.read.parquet(_file(folder, f)) for f in (PRODUCTS_FILE, PRODUCTS_NEXT_FILE))
+    return summ.product_history(*exports)
+
+
 # Audits and jobs
 
 
