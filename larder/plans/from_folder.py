@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from larder.operators import catalogs as cat
 from larder.operators import consistency as con
+from larder.operators import discovery as disc
+from larder.operators import food_groups as food
 from larder.operators import ingredients as ing
 from larder.operators import products as prod
 from larder.operators import reports as rep
@@ -236,9 +238,27 @@ def suggest_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     return sim.suggest_ingredients(recipe_ing, ing.product_ingredients(_unnumbered(spark, folder)))
 
 
+def search_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The products whose names match each recipe's title best."""
+    titles = _recipes(spark, folder).select(F.col("name").alias("recipe_name"))
+    return disc.search_products(titles, _unnumbered(spark, folder))
+
+
+def pack_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return disc.pack_sizes(spark.read.parquet(_file(folder, PRODUCTS_FILE)))
+
+
+def predict_food_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return food.predict_food_groups(_products(spark, folder))
+
+
 # Catalogues for other teams
 
 
+def product_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return disc.store_product_documents(_unnumbered(spark, folder), _store(spark, "documents"))
+
+
 def country_catalogs(spark: SparkSession, folder: str) -> DataFrame:
     """Store one catalogue per country and size each from its stored rows."""
     root = _store(spark, "country-catalogs")

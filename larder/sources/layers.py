@@ -62,14 +62,19 @@ def current_path(spark: SparkSession, root: str, layer: str, name: str) -> str:
 
 
 def write_version(
-    df: DataFrame, root: str, layer: str, name: str, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    root: str,
+    layer: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
 ) -> str:
     """Write the table's next version without taking it into use; return its folder."""
     table = table_path(root, layer, name)
     _, used = _version_in_use(df.sparkSession, table)
     first, second = (f"{table}/{folder}" for folder in VERSION_FOLDERS)
     path = second if used == first else first
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).format(file_format).save(path)
     return path
 
 
@@ -86,13 +91,18 @@ def take_into_use(spark: SparkSession, versions: Iterable[str]) -> None:
 
 
 def write_table(
-    df: DataFrame, root: str, layer: str, name: str, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    root: str,
+    layer: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
 ) -> None:
     """Store ``df`` as table ``name`` of ``layer``, replacing earlier contents.
 
     ``df`` may read the table that it replaces.
     """
-    take_into_use(df.sparkSession, [write_version(df, root, layer, name, partition_by)])
+    take_into_use(df.sparkSession, [write_version(df, root, layer, name, partition_by, file_format)])
 
 
 def replace_tables(
