@@ -145,6 +145,22 @@ def test_trained_model_finds_credentials_and_masks_them(spark, data_dir):
     }
 
 
+def test_long_texts_full_of_numbers(spark):
+    # Made-up contacts. Each stands after an accent and a sign outside the basic plane.
+    model = personal_data.SpanModel(((1.0, 1.0),), 0.5)
+    line = "é 😀 1.2.3.4 12.3 a@b.com +49 30 1234567 tel 030/1234568\n"
+    table = spark.createDataFrame([(line * 3000,), (line,), ("",), (None,)], "text string")
+    long, short, *none = personal_data.find_personal_data(table, model).collect()
+    places = [(line.index(v), line.index(v) + len(v), k) for v, k in (
+        ("1.2.3.4", "ip"), ("a@b.com", "email"), ("+49 30 1234567", "phone"), ("030/1234568", "number")
+    )]
+    assert [(s["start"], s["end"], s["kind"]) for s in short["personal"]["all"]] == places
+    assert [(s["start"], s["end"], s["kind"]) for s in long["personal"]["all"]] == [
+        (start + i * len(line), end + i * len(line), kind) for i in range(3000) for start, end, kind in places
+    ]
+    assert all(row["personal"]["all"] == [] for row in none)
+
+
 def test_nothing_is_proposed_without_a_model(spark):
     table = spark.createDataFrame([(1, "plain")], "doc_id int, text string")
     assert personal_data.train_span_model(table) is None
