@@ -95,6 +95,13 @@ def test_common_ingredients_neither_lose_pairs_nor_join_all(spark):
     assert similarity._alike_sets(ids, 50).count() == 0
 
 
+def test_ingredient_lists_are_never_broadcast(spark):
+    sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b", "c"])], "id long, items array<string>")
+    pairs = similarity._alike_sets(sets, 50)
+    assert [(r["a"], r["b"]) for r in pairs.collect()] == [(1, 2)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name, near", [("x" * 9, False), ("x" * 10, True), ("y" * 395 + "z" * 5, True)])
 def test_names_of_any_length_are_merged_by_their_share_of_edits(spark, name, near):
     other = name[: -max(1, len(name) // 10)]
