@@ -102,6 +102,13 @@ def test_ingredient_lists_are_never_broadcast(spark):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_places_in_a_name_grow_with_its_length(spark):
+    names = [(i, "b", "".join(chr(97 + (j * j) % 23) for j in range(size)), size) for i, size in enumerate((80, 800))]
+    named = spark.createDataFrame(names, "id long, brand string, name string, size int")
+    for row in similarity._places(named, 10).groupBy("long").count().collect():
+        assert row["count"] <= 2 * row["long"]
+
+
 @pytest.mark.parametrize("name, near", [("x" * 9, False), ("x" * 10, True), ("y" * 395 + "z" * 5, True)])
 def test_names_of_any_length_are_merged_by_their_share_of_edits(spark, name, near):
     other = name[: -max(1, len(name) // 10)]
