@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from larder.llm import spelling_variants, toxicity, word_runs
+from larder.llm import spelling_variants, text_arrays, toxicity, word_runs
 
 PROSE = "the old mill by the river was sold to a baker who came from the north in spring".split()
 
@@ -158,3 +159,9 @@ def test_without_labels_nothing_is_toxic(spark):
     learned = toxicity.learn_toxicity(documents, labels)
     (row,) = toxicity.score_toxicity(documents, learned).collect()
     assert row["toxicity"]["score"] < 0.5 and row["toxicity"]["passages"] == []
+
+
+def test_distinct_values_come_in_order():
+    values = np.array([7, 2**63, 7, 0, 2**63], np.uint64)
+    assert text_arrays.distinct(values).tolist() == [0, 7, 2**63]
+    assert text_arrays.distinct(values[:0]).tolist() == []
