@@ -167,6 +167,15 @@ def test_nothing_is_proposed_without_a_model(spark):
     assert personal_data.train_span_model(table.limit(0)) is None
 
 
+def test_every_proposed_span_counts_in_training(spark):
+    # Addresses made up for the test.
+    text = ", ".join(f"user{i}@example.org" for i in range(500))
+    table = spark.range(50).selectExpr("id AS doc_id", f"concat('{text}, u', id, '@example.org') AS text")
+    counted = personal_data._counted_spans(table, "text")
+    assert counted.agg({"spans": "sum"}).first()[0] == 50 * 501
+    assert counted.count() < 50
+
+
 def test_quality_measures_match_a_word_by_word_count(spark, tables):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     texts = texts_of(spark, tables)
