@@ -235,6 +235,12 @@ def test_shared_passages_are_cut_from_all_but_the_first(spark):
     assert left == {**dict(rows), 2: rows[1][1].replace(cut, "")}
 
 
+def test_stretches_are_dealt_out_by_document_once(spark):
+    table = spark.createDataFrame([(1, "one")], "doc_id long, text string")
+    plan = passage_dedup.repeated_passages(table)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(doc_id#", plan)) == 1
+
+
 def test_passages_must_have_stood_together(spark):
     told = [f"Sentence {i} tells of quite other things than number {i + 50} does." for i in range(12)]
     inner = " ".join(f"part{i}" for i in range(50))
