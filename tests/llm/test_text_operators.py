@@ -167,6 +167,24 @@ def test_nothing_is_proposed_without_a_model(spark):
     assert personal_data.train_span_model(table.limit(0)) is None
 
 
+def test_trees_and_threshold_learn_from_all_spans(spark, monkeypatch):
+    learned, fit = [], personal_data.GBTClassifier.fit
+
+    def counting_fit(trees, vectors):
+        learned.append(vectors.agg({"spans": "sum"}).first()[0])
+        return fit(trees, vectors)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", counting_fit)
+    # Addresses and numbers made up for the test.
+    table = spark.range(60).selectExpr("concat('user', id, '@example.org and ', 1000000 + id) AS text")
+    model = personal_data.train_span_model(table)
+    assert max(learned) == 120
+    # Each half is scored by the trees of the other.
+    assert sum(learned) == 240
+    (found,) = personal_data.find_personal_data(table.limit(1), model).collect()
+    assert [s["kind"] for s in found["personal"]["all"]] == ["email"]
+
+
 def test_every_proposed_span_counts_in_training(spark):
     # Addresses made up for the test.
     text = ", ".join(f"user{i}@example.org" for i in range(500))
