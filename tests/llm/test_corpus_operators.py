@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import collections
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -89,6 +91,31 @@ def test_small_sets_are_listed_by_pairs_where_lists_are_long():
     assert ngram_join.small_set_limit(sizes, 0.0, 75) < 10
 
 
+def test_counting_shared_ngrams_takes_little_memory():
+    sets, size = 500, 400
+    tags = np.random.default_rng(0).integers(0, 2**32, (sets, size), np.uint32)
+    tags[1] = tags[0]
+    slices = pa.table(
+        {
+            "slice": [3],
+            "tags": [tags.tobytes()],
+            "nodes": [np.arange(sets).tobytes()],
+            "uses": [np.full(sets, size, np.uint32).tobytes()],
+        }
+    )
+    tracemalloc.start()
+    found = ngram_join.count_slice(slices)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * tags.size
+    having = collections.defaultdict(set)
+    for node, row in enumerate(tags.tolist()):
+        for tag in row:
+            having[tag].add(node)
+    shared = {(n, (3 << 32) + t, len(own)) for t, own in having.items() if len(own) > 1 for n in own}
+    assert sorted(zip(*(found.column(c).to_pylist() for c in ("node", "tag", "sets")))) == sorted(shared)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark, "test")).collect()
