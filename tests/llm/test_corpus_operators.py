@@ -241,6 +241,22 @@ def test_texts_without_letters_or_labels_have_no_language(spark):
     assert {r["identified"]["language"] for r in unlabelled} == {"und"}
 
 
+def test_each_language_is_found_once(spark):
+    table = spark.createDataFrame([(PROSE, "en")], "text string, lang string")
+    table = table.selectExpr("1L AS doc_id", "text", "lang", "'a' AS source", "9L AS n_chars")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_pretokens_are_kept_from_their_second_use_on():
+    kept = pretokens.PreTokens(pretokens.default_path(), most_kept=50)
+    several = " ".join(f"{a}{b}" for a in "bcdfghjklm" for b in ("ax", "ey", "iz", "oq", "uw", "yp"))
+    for text, most in (("the cat sat", 0), ("the cat ran", 2), (several, 50), (several, 50), ("the cat", 50)):
+        expected = kept.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(kept.ids(text), "<u4").tolist() == expected
+        assert len(kept) <= most
+
+
 def test_shared_passages_are_cut_from_all_but_the_first(spark):
     passage = " ".join(f"Sentence {i} tells of things number {i} and more." for i in range(8))
     own = [" ".join(f"{name} words of text {i} here." for i in range(9)) for name in ("One", "Two", "Six")]
